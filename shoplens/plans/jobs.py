@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import kpis
-from shoplens.operators.filters import DateRange
-from shoplens.sources.tables import order_lines
+from shoplens.operators import kpis, security
+from shoplens.operators.filters import DateRange, in_range
+from shoplens.session import new_work_dir
+from shoplens.sources.tables import order_lines, read_table, table_path
 
 QUARTER = ("2025-03-01", "2025-05-31")
 HALF_YEAR = ("2025-01-01", "2025-06-30")
@@ -104,3 +105,57 @@ def cumulative_share(spark: SparkSession, base: str, start: str = QUARTER[0], en
 def ranking_flags(spark: SparkSession, base: str, start: str = QUARTER[0], end: str = QUARTER[1]) -> DataFrame:
     f, rng = order_lines(spark, base), _rng(start, end)
     return kpis.ranking_flags(kpis.product_ranking(f, rng), kpis.dashboard_summary(f, rng))
+
+
+# ---------------------------------------------------------------- row-level security
+
+
+def _security_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, base, "staff_accounts"), read_table(spark, base, "staff_role_links"),
+            read_table(spark, base, "access_roles"), read_table(spark, base, "role_scopes"))
+
+
+def resolve_policies(spark: SparkSession, base: str) -> DataFrame:
+    return security.resolve_policies(*_security_tables(spark, base))
+
+
+def scope_join(spark: SparkSession, base: str, start: str = QUARTER[0], end: str = QUARTER[1]) -> DataFrame:
+    policies = security.resolve_policies(*_security_tables(spark, base))
+    return security.scope_join(spark, policies, in_range(order_lines(spark, base), _rng(start, end)))
+
+
+def scoped_daily_revenue(spark: SparkSession, base: str, start: str = QUARTER[0], end: str = QUARTER[1]) -> DataFrame:
+    policies = security.resolve_policies(*_security_tables(spark, base))
+    return security.scoped_daily_revenue(spark, policies, in_range(order_lines(spark, base), _rng(start, end)))
+
+
+def scoped_top_products(spark: SparkSession, base: str, start: str = QUARTER[0], end: str = QUARTER[1]) -> DataFrame:
+    policies = security.resolve_policies(*_security_tables(spark, base))
+    return security.scoped_top_products(spark, policies, in_range(order_lines(spark, base), _rng(start, end)))
+
+
+def user_role_list(spark: SparkSession, base: str) -> DataFrame:
+    users, links, roles, _ = _security_tables(spark, base)
+    return security.user_role_list(users, links, roles)
+
+
+def role_matrix(spark: SparkSession, base: str) -> DataFrame:
+    _, _, roles, scopes = _security_tables(spark, base)
+    return security.role_matrix(roles, scopes)
+
+
+DEFAULT_SCOPE_UPDATES = [(5, "线上一部，线上二部, ,", "*,LeMall", "")]
+
+
+def replace_role_scopes(spark: SparkSession, base: str, updates=None, out: str | None = None) -> DataFrame:
+    """New role scopes after the updates, written as the role_scopes table of a work folder."""
+    scopes = read_table(spark, base, "role_scopes")
+    result = security.replace_role_scopes(spark, scopes, updates or DEFAULT_SCOPE_UPDATES)
+    target = out or table_path(new_work_dir(spark, "role-scopes"), "role_scopes")
+    result.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def role_seed_check(spark: SparkSession, base: str) -> DataFrame:
+    users, links, roles, scopes = _security_tables(spark, base)
+    return security.role_seed_check(spark, roles, scopes, links, users)
