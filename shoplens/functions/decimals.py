@@ -15,6 +15,28 @@ NON_FINITE_SYNTAX = r"(?i)^[+-]?(?:inf|infinity|s?nan\p{Nd}*)$"
 WIDE = T.DecimalType(38, 18)
 
 
+def number_text(c: Column | str) -> Column:
+    """A number cell with thousands commas dropped and white space trimmed."""
+    return strip_ws(F.regexp_replace(as_col(c), ",", ""))
+
+
+def classify(text: Column, raw_blank: Column, limit: str) -> tuple[Column, Column]:
+    """``(wide value, error code)`` of a number text (see ``parse_decimal``)."""
+    wide = F.regexp_replace(text, "_", "").try_cast(WIDE)
+    error = (
+        F.when(raw_blank, F.lit(None).cast("string"))
+        .when(text.rlike(NON_FINITE_SYNTAX), F.lit("not_finite"))
+        .when(~text.rlike(DECIMAL_SYNTAX), F.lit("not_number"))
+        .when(wide.isNull() | (F.abs(wide) > F.lit(limit).cast(WIDE)), F.lit("out_of_range"))
+    )
+    return wide, error
+
+
+def rounded(wide: Column, raw_blank: Column, error: Column, target: T.DecimalType) -> Column:
+    """The parsed value at the target scale (half away from zero); 0 when blank or on error."""
+    return F.when(raw_blank | error.isNotNull(), F.lit(0).cast(target)).otherwise(wide.cast(target))
+
+
 def parse_decimal(c: Column | str, limit: str, target: T.DecimalType) -> tuple[Column, Column]:
     """Parse a landed number cell.
 
@@ -23,15 +45,6 @@ def parse_decimal(c: Column | str, limit: str, target: T.DecimalType) -> tuple[C
     'not_number', 'not_finite', 'out_of_range' or null.
     """
     raw = as_col(c)
-    text = strip_ws(F.regexp_replace(raw, ",", ""))
     is_blank = raw.isNull() | (raw == F.lit(""))
-    wide = F.regexp_replace(text, "_", "").try_cast(WIDE)
-    syntax_ok = text.rlike(DECIMAL_SYNTAX)
-    error = (
-        F.when(is_blank, F.lit(None).cast("string"))
-        .when(text.rlike(NON_FINITE_SYNTAX), F.lit("not_finite"))
-        .when(~syntax_ok, F.lit("not_number"))
-        .when(wide.isNull() | (F.abs(wide) > F.lit(limit).cast(WIDE)), F.lit("out_of_range"))
-    )
-    value = F.when(is_blank | error.isNotNull(), F.lit(0).cast(target)).otherwise(wide.cast(target))
-    return value, error
+    wide, error = classify(number_text(raw), is_blank, limit)
+    return rounded(wide, is_blank, error, target), error

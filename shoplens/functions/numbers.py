@@ -42,4 +42,4 @@ def profit_formula(prefix: str = "") -> Column:
         - F.col(p + "freight")
         - F.col(p + "aux_material")
         - F.col(p + "share_cost")
-    ).cast(T.DecimalType(12, 2))
+    ).try_cast(T.DecimalType(12, 2))

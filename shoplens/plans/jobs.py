@@ -9,10 +9,15 @@ arguments.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplens.operators import kpis, security
+from shoplens.operators import aggregates, batches, kpis, quality, security, validation
 from shoplens.operators.filters import DateRange, in_range
+from shoplens.plans import import_run
+from shoplens.plans.warehouse import Warehouse, month_counts
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import order_lines, read_table, table_path
 
@@ -159,3 +164,251 @@ def replace_role_scopes(spark: SparkSession, base: str, updates=None, out: str |
 def role_seed_check(spark: SparkSession, base: str) -> DataFrame:
     users, links, roles, scopes = _security_tables(spark, base)
     return security.role_seed_check(spark, roles, scopes, links, users)
+
+
+# ---------------------------------------------------------------- aggregate tables
+
+
+def _warehouse(spark: SparkSession, base: str, label: str) -> Warehouse:
+    """A fresh warehouse in the shared work folder, layered on the base tables of ``base``."""
+    return Warehouse(spark, new_work_dir(spark, label), base_fact=table_path(base, "order_lines"),
+                     base_events=table_path(base, "batch_events"))
+
+
+def _write_one(spark: SparkSession, base: str, name: str) -> DataFrame:
+    wh = _warehouse(spark, base, name)
+    lines = aggregates.month_slice(wh.fact())
+    built = aggregates.build_all(lines)[name]
+    wh.write_aggregates({name: built}, replace_all=True)
+    return wh.aggregate(name).select(*built.columns)
+
+
+def product_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _write_one(spark, base, "product_monthly")
+
+
+def dashboard_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _write_one(spark, base, "dashboard_monthly")
+
+
+def dashboard_daily(spark: SparkSession, base: str) -> DataFrame:
+    return _write_one(spark, base, "dashboard_daily")
+
+
+def platform_monthly(spark: SparkSession, base: str) -> DataFrame:
+    return _write_one(spark, base, "platform_monthly")
+
+
+def backfill_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild all four aggregate tables from the whole fact; rows written per table and month."""
+    wh = _warehouse(spark, base, "backfill")
+    wh.backfill()
+    parts = [month_counts(wh.aggregate(n), n) for n in aggregates.AGGREGATE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _months_lines(spark: SparkSession, base: str, months: list) -> DataFrame:
+    return aggregates.month_slice(order_lines(spark, base), months)
+
+
+def dashboard_summary_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+    rng = DateRange.months(month, month)
+    months = [rng.previous_month().start, rng.start]
+    monthly = aggregates.dashboard_monthly(_months_lines(spark, base, months),
+                                           spark.createDataFrame([(m,) for m in months], "stat_month date"))
+    return kpis.dashboard_summary_from_aggregate(monthly, rng)
+
+
+def sales_trend_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+    rng = DateRange.months(month, month)
+    daily = aggregates.dashboard_daily(_months_lines(spark, base, [rng.start]))
+    return kpis.sales_trend_from_aggregate(daily, rng)
+
+
+def platform_mix_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+    rng = DateRange.months(month, month)
+    lines = _months_lines(spark, base, [rng.start])
+    monthly = aggregates.dashboard_monthly(lines, spark.createDataFrame([(rng.start,)], "stat_month date"))
+    return kpis.platform_mix_from_aggregate(aggregates.platform_monthly(lines), monthly, rng)
+
+
+def _product_monthly_of(spark: SparkSession, base: str, rng: DateRange) -> DataFrame:
+    return aggregates.product_monthly(_months_lines(spark, base, rng.month_starts()))
+
+
+def top_products_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0],
+                                last: str = MONTHS[1]) -> DataFrame:
+    rng = DateRange.months(first, last)
+    return kpis.top_products_from_aggregate(_product_monthly_of(spark, base, rng), rng)
+
+
+def risk_list_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0],
+                             last: str = MONTHS[1]) -> DataFrame:
+    rng = DateRange.months(first, last)
+    return kpis.risk_list_from_aggregate(_product_monthly_of(spark, base, rng), order_lines(spark, base), rng)
+
+
+def exact_candidate_counts(spark: SparkSession, base: str, first: str = MONTHS[0], last: str = MONTHS[1]) -> DataFrame:
+    rng = DateRange.months(first, last)
+    return kpis.exact_candidate_counts(_product_monthly_of(spark, base, rng), order_lines(spark, base), rng)
+
+
+def reconcile_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    f = order_lines(spark, base)
+    lines = aggregates.month_slice(f)
+    return quality.reconcile(f, aggregates.product_monthly(lines), aggregates.dashboard_monthly(lines))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def contract_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.contract_report({"order_lines": order_lines(spark, base),
+                                    "landing_rows": read_table(spark, base, "landing_rows")})
+
+
+def profit_recheck(spark: SparkSession, base: str) -> DataFrame:
+    return quality.profit_recheck(order_lines(spark, base))
+
+
+def ship_lag_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.ship_lag_report(order_lines(spark, base))
+
+
+def product_name_changes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.product_name_changes(order_lines(spark, base))
+
+
+# ---------------------------------------------------------------- import batches
+
+STATUS_NOW = dt.datetime(2026, 1, 27, 0, 0, 0)
+
+
+def batch_state(spark: SparkSession, base: str) -> DataFrame:
+    return batches.batch_state(read_table(spark, base, "batch_events"))
+
+
+def close_stale_batches(spark: SparkSession, base: str, now: dt.datetime = STATUS_NOW) -> DataFrame:
+    """Failure events for stale batches, appended to the status events of a work warehouse."""
+    wh = _warehouse(spark, base, "close-stale")
+    events = batches.close_stale(wh.events(), now)
+    full = events.join(wh.events().select("batch_no", "actor", "file_name").dropDuplicates(["batch_no"]), "batch_no")
+    wh.append_events(full.select("batch_no", "status", "event_time", "actor", "file_name",
+                                 *[F.lit(None).cast("int").alias(c) for c in
+                                   ("total_rows", "success_rows", "fail_rows", "duplicate_rows")],
+                                 F.lit("处理超时").alias("remark")))
+    return spark.read.parquet(wh.path("batch_events")).select("batch_no", "status", "event_time")
+
+
+def purge_staging(spark: SparkSession, base: str, now: dt.datetime = STATUS_NOW) -> DataFrame:
+    """Staged rows dropped per purged batch; the kept staging rows are written to a work folder."""
+    report, kept = batches.purge_staging(read_table(spark, base, "batch_events"),
+                                         read_table(spark, base, "landing_rows"), now)
+    target = table_path(new_work_dir(spark, "staging"), "landing_rows")
+    kept.write.mode("overwrite").parquet(target)
+    return report
+
+
+def recent_batches(spark: SparkSession, base: str) -> DataFrame:
+    return batches.recent_batches(read_table(spark, base, "batch_events"))
+
+
+def committed_batch_check(spark: SparkSession, base: str) -> DataFrame:
+    return batches.committed_batch_check(read_table(spark, base, "batch_events"), order_lines(spark, base))
+
+
+def _landing(spark: SparkSession, base: str, staging: str | None = None) -> import_run.Landing:
+    return import_run.check_landing(read_table(spark, base, "landing_files"),
+                                    read_table(spark, base, "landing_rows"), staging)
+
+
+def landing_header_check(spark: SparkSession, base: str) -> DataFrame:
+    from shoplens.sources.landing import header_findings
+    return header_findings(read_table(spark, base, "landing_files"))
+
+
+def validate_landing_rows(spark: SparkSession, base: str) -> DataFrame:
+    return _landing(spark, base).validated
+
+
+def validation_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _landing(spark, base).summary
+
+
+def validation_rule_counts(spark: SparkSession, base: str) -> DataFrame:
+    return validation.validation_rule_counts(_landing(spark, base).validated)
+
+
+def staging_preview(spark: SparkSession, base: str) -> DataFrame:
+    return validation.staging_preview(_landing(spark, base).validated)
+
+
+def batch_fingerprint(spark: SparkSession, base: str) -> DataFrame:
+    landed = _landing(spark, base).fingerprints.withColumn("source", F.lit("landing"))
+    committed = import_run.committed_fingerprints(order_lines(spark, base)).withColumn("source", F.lit("committed"))
+    return landed.unionByName(committed).select("batch_no", "source", "row_count", "fingerprint")
+
+
+def _judged(spark: SparkSession, base: str) -> tuple[import_run.Landing, DataFrame, DataFrame]:
+    landing = _landing(spark, base)
+    dups, verdicts = import_run.judge(landing, import_run.committed_fingerprints(order_lines(spark, base)))
+    return landing, dups, verdicts
+
+
+def duplicate_batches(spark: SparkSession, base: str) -> DataFrame:
+    return _judged(spark, base)[1]
+
+
+def batch_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    return _judged(spark, base)[2]
+
+
+def touched_months(spark: SparkSession, base: str) -> DataFrame:
+    landing, _, verdicts = _judged(spark, base)
+    return import_run.touched_months(landing.validated, verdicts)
+
+
+def pending_commits(spark: SparkSession, base: str) -> DataFrame:
+    _, _, verdicts = _judged(spark, base)
+    present = order_lines(spark, base).select("batch_no").distinct()
+    return verdicts.where(F.col("status") == "validated").join(present, "batch_no", "left_anti").select(
+        "batch_no", "total_rows", "warn_rows")
+
+
+IMPORT_NOW = dt.datetime(2026, 1, 27, 0, 0, 0)
+
+
+def _import(spark: SparkSession, base: str, label: str) -> tuple[Warehouse, DataFrame]:
+    wh = _warehouse(spark, base, label)
+    wh.backfill()
+    result = import_run.run_import(spark, wh, read_table(spark, base, "landing_files"),
+                                   read_table(spark, base, "landing_rows"), now=IMPORT_NOW)
+    return wh, result
+
+
+def import_landing_batches(spark: SparkSession, base: str) -> DataFrame:
+    return _import(spark, base, "import")[1]
+
+
+def commit_validated_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Lines the import appended to the fact (typed values, recomputed profit, ship month)."""
+    wh, _ = _import(spark, base, "commit")
+    appended = wh.appended_lines()
+    if appended is None:
+        return spark.createDataFrame([], import_run.COMMITTED_SCHEMA)
+    return appended.select("batch_no", *import_run.BUSINESS_FIELDS, "profit", "stat_month")
+
+
+def refresh_month_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """dashboard_monthly rows of the months touched by the import's commits."""
+    wh, _ = _import(spark, base, "refresh")
+    appended = wh.appended_lines()
+    if appended is None:
+        return wh.aggregate("dashboard_monthly").limit(0)
+    months = appended.select("stat_month").distinct()
+    monthly = wh.aggregate("dashboard_monthly")
+    return monthly.join(months, "stat_month", "left_semi").select(
+        "stat_month", *aggregates.DASHBOARD_COLUMNS, "refreshed_at")
