@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import dsum
 from shoplens.functions.text import strip_ws
+from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.topk import top_k_per_group
 from shoplens.schema import SCOPE_COLUMNS, SCOPE_TYPES, SEED_ROLES
 
@@ -90,8 +91,7 @@ def _policy_ids(policies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _visible_cells(spark: SparkSession, distinct_policies: DataFrame, cells: DataFrame) -> DataFrame:
     """(policy_id, dept, platform, shop_name) pairs for every distinct policy and fact cell it may see."""
-    n = distinct_policies.count()
-    side = F.broadcast(distinct_policies) if n <= MAX_BROADCAST_POLICIES else distinct_policies
+    side = broadcast_if_small(distinct_policies, MAX_BROADCAST_POLICIES)
     return cells.crossJoin(side).where(visible()).select("policy_id", "dept", "platform", "shop_name")
 
 

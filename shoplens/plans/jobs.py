@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import aggregates, batches, kpis, quality, security, validation
+from shoplens.operators import aggregates, batches, kpis, quality, questions, security, semantic, validation
 from shoplens.operators.filters import DateRange, in_range
 from shoplens.plans import import_run
 from shoplens.plans.warehouse import Warehouse, month_counts
@@ -412,3 +412,46 @@ def refresh_month_aggregates(spark: SparkSession, base: str) -> DataFrame:
     monthly = wh.aggregate("dashboard_monthly")
     return monthly.join(months, "stat_month", "left_semi").select(
         "stat_month", *aggregates.DASHBOARD_COLUMNS, "refreshed_at")
+
+
+# ---------------------------------------------------------------- semantic layer and questions
+
+DEFAULT_SPEC = dict(dimensions=("province", "platform"), metrics=("revenue", "profit", "orders", "profit_rate"),
+                    order_metric="revenue", share=True)
+
+
+def _spec(start: str, end: str, **kw) -> semantic.QuerySpec:
+    opts = {**DEFAULT_SPEC, **kw}
+    return semantic.QuerySpec(_rng(start, end), tuple(opts["dimensions"]), tuple(opts["metrics"]),
+                              opts["order_metric"], opts["share"])
+
+
+def metric_query(spark: SparkSession, base: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1],
+                 **spec) -> DataFrame:
+    return semantic.metric_query(order_lines(spark, base), _spec(start, end, **spec))
+
+
+def chart_points(spark: SparkSession, base: str, start: str = HALF_YEAR[0], end: str = HALF_YEAR[1],
+                 **spec) -> DataFrame:
+    s = _spec(start, end, **spec)
+    return semantic.chart_points(semantic.metric_query(order_lines(spark, base), s), s)
+
+
+def question_range(spark: SparkSession, base: str) -> DataFrame:
+    return questions.question_range(read_table(spark, base, "questions"))
+
+
+def question_dimensions(spark: SparkSession, base: str) -> DataFrame:
+    return questions.question_dimensions(read_table(spark, base, "questions"))
+
+
+def question_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return questions.question_metrics(read_table(spark, base, "questions"))
+
+
+def question_demand(spark: SparkSession, base: str) -> DataFrame:
+    return questions.question_demand(read_table(spark, base, "questions"))
+
+
+def answer_questions(spark: SparkSession, base: str) -> DataFrame:
+    return questions.answer_questions(read_table(spark, base, "questions"), order_lines(spark, base))
