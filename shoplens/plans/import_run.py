@@ -62,12 +62,33 @@ def committed_fingerprints(fact: DataFrame) -> DataFrame:
     return fingerprint.batch_fingerprints(fact.select("batch_no", *BUSINESS_FIELDS))
 
 
-def judge(landing: Landing, committed_fps: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(duplicates, verdicts)`` of the landed batches."""
-    landed = (landing.fingerprints.join(landing.summary.select("batch_no", F.col("failed_rows").alias("fail_rows")),
-                                        "batch_no")
-              .join(landing.files.select("batch_no", "uploaded_at"), "batch_no"))
-    dups = fingerprint.duplicate_batches(landed, committed_fps)
+LANDED_SCHEMA = "batch_no string, fingerprint string, fail_rows bigint, uploaded_at timestamp_ntz"
+
+
+def landed_batches(landing: Landing) -> DataFrame:
+    """``batch_no, fingerprint, fail_rows, uploaded_at`` of the landed batches with validated rows."""
+    return (landing.fingerprints.join(landing.summary.select("batch_no", F.col("failed_rows").alias("fail_rows")),
+                                      "batch_no")
+            .join(landing.files.select("batch_no", "uploaded_at"), "batch_no")
+            .select("batch_no", "fingerprint", F.col("fail_rows").cast("bigint").alias("fail_rows"), "uploaded_at"))
+
+
+def judge(landing: Landing, committed_fps: DataFrame, history: DataFrame | None = None
+          ) -> tuple[DataFrame, DataFrame]:
+    """``(duplicates, verdicts)`` of the landed batches.
+
+    ``history`` holds batches landed earlier by the same import (earlier
+    micro-batches of a stream).  The landed batches and their history are
+    peers under the same-run rule; they are never compared as "committed"
+    with themselves, so a batch committed by this import does not turn its
+    own failing twin, or itself on a rerun, into a duplicate.
+    """
+    current = landed_batches(landing)
+    peers = current
+    if history is not None:
+        peers = current.unionByName(history.join(current.select("batch_no"), "batch_no", "left_anti"))
+    committed = committed_fps.join(peers.select("batch_no"), "batch_no", "left_anti")
+    dups = fingerprint.duplicate_batches(peers, committed).join(current.select("batch_no"), "batch_no", "left_semi")
     verdicts = fingerprint.batch_verdicts(landing.files, landing.header_missing, landing.summary, dups)
     return dups, verdicts
 
@@ -152,21 +173,23 @@ def _drop_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataFrame,
-               now: dt.datetime | None = None, keep_staging: bool = False) -> DataFrame:
+               now: dt.datetime | None = None, keep_staging: bool = False,
+               history: DataFrame | None = None, run_name: str | None = None) -> DataFrame:
     """Run a whole import over the landed ``files``/``rows`` into warehouse ``wh``.
 
     Returns one row per landed file: batch_no, status ('committed' or
     'failed'), total_rows, fail_rows, duplicate_rows, committed_rows.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
-    staging = wh.path(f"staging/run-{now:%Y%m%d%H%M%S}-{os.getpid()}")
+    run_name = run_name or f"run-{now:%Y%m%d%H%M%S}-{os.getpid()}"
+    staging = wh.path(f"staging/{run_name}")
     landing = check_landing(files, rows, staging)
 
     committed_fps = wh.fingerprints()
     if committed_fps is None:
         wh.append_fingerprints(committed_fingerprints(wh.fact()).withColumn("source", F.lit("committed")))
         committed_fps = wh.fingerprints()
-    dups, verdicts = judge(landing, committed_fps)
+    dups, verdicts = judge(landing, committed_fps, history)
     verdicts = verdicts.cache()
 
     present = wh.committed_batch_nos()
@@ -188,6 +211,7 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
     events = lifecycle_events(files, verdicts, to_commit, now).join(final, "batch_no", "left_anti")
     wh.append_events(events)
+    wh.append_landed(landed_batches(landing).join(wh.landed_batch_nos(), "batch_no", "left_anti"))
 
     result = verdicts.join(validated_batches.join(present.unionByName(to_commit), "batch_no", "left_semi")
                            .withColumn("_done", F.lit(True)), "batch_no", "left")
@@ -197,10 +221,11 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
         "total_rows", "fail_rows", "duplicate_rows",
         F.when(done, F.col("total_rows")).otherwise(F.lit(0).cast("bigint")).alias("committed_rows"),
     )
-    report = wh.path(f"runs/run-{now:%Y%m%d%H%M%S}-{os.getpid()}")
+    report = wh.path(f"runs/run={run_name}")
     out.write.mode("overwrite").parquet(report)
     if not keep_staging:
         _drop_own_folder(spark, staging)
     verdicts.unpersist()
     to_commit.unpersist()
-    return spark.read.parquet(report)
+    return spark.read.parquet(report).select("batch_no", "status", "total_rows", "fail_rows", "duplicate_rows",
+                                             "committed_rows")

@@ -14,9 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import aggregates, batches, kpis, quality, questions, security, semantic, validation
+from shoplens.operators import aggregates, batches, kpis, quality, questions, security, semantic, sketches, validation
 from shoplens.operators.filters import DateRange, in_range
-from shoplens.plans import import_run
+from shoplens.plans import export, import_run
 from shoplens.plans.warehouse import Warehouse, month_counts
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import order_lines, read_table, table_path
@@ -455,3 +455,26 @@ def question_demand(spark: SparkSession, base: str) -> DataFrame:
 
 def answer_questions(spark: SparkSession, base: str) -> DataFrame:
     return questions.answer_questions(read_table(spark, base, "questions"), order_lines(spark, base))
+
+
+# ---------------------------------------------------------------- approximate distinct counts
+
+
+def approx_monthly_distinct(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_monthly_distinct(order_lines(spark, base))
+
+
+def approx_customer_reach(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_customer_reach(order_lines(spark, base))
+
+
+# ---------------------------------------------------------------- export
+
+
+def export_orders(spark: SparkSession, base: str, start: str = ALL_YEARS[0], end: str = ALL_YEARS[1],
+                  limit: int = 50_000, out: str | None = None) -> DataFrame:
+    """The exported rows; the CSV file is written to ``out`` (default: a new work folder)."""
+    rows = export.export_rows(order_lines(spark, base), _rng(start, end), limit)
+    target = out or new_work_dir(spark, "export")
+    export.write_csv(rows, target)
+    return rows

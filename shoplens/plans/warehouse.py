@@ -119,6 +119,21 @@ class Warehouse:
     def append_events(self, events: DataFrame) -> None:
         events.coalesce(1).write.mode("append").parquet(self.path("batch_events"))
 
+    # ------------------------------------------------------------ batches landed by imports into this warehouse
+    def landed(self) -> DataFrame | None:
+        if not self._exists("landed_batches"):
+            return None
+        return self.spark.read.parquet(self.path("landed_batches"))
+
+    def landed_batch_nos(self) -> DataFrame:
+        landed = self.landed()
+        if landed is None:
+            return self.spark.createDataFrame([], "batch_no string")
+        return landed.select("batch_no")
+
+    def append_landed(self, landed: DataFrame) -> None:
+        landed.write.mode("append").parquet(self.path("landed_batches"))
+
     # ------------------------------------------------------------ fingerprints of committed batches
     def fingerprints(self) -> DataFrame | None:
         if not self._exists("batch_fingerprints"):
