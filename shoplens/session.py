@@ -25,10 +25,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shoplens") -> SparkSession:
-    """A session with the settings the jobs expect (AQE on, UTC, UI off)."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "shoplens",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs expect (AQE on, UTC, UI off).
+
+    In local mode the driver JVM runs every task, so its heap is the memory of
+    the whole "cluster"; ``driver_memory`` (default ``$SHOPLENS_DRIVER_MEMORY``
+    or 8g) sizes it.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    builder = builder.config("spark.driver.memory", driver_memory or os.environ.get("SHOPLENS_DRIVER_MEMORY", "8g"))
     for k, v in DEFAULT_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
