@@ -17,3 +17,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    For CPU-heavy per-row work on an input with fewer splits than cores
+    (a small file has one or a few row groups).  An input that already has
+    enough splits is returned unchanged, so at scale this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 from shoplens.functions.numbers import profit_formula
 from shoplens.functions.times import month_start, ntz
 from shoplens.operators import batches, fingerprint, validation
+from shoplens.operators.joins import broadcast_if_small, spread
 from shoplens.plans.warehouse import Warehouse
+from shoplens.session import shared_dir
 from shoplens.schema import BUSINESS_FIELDS, FACT_COLUMNS
 from shoplens.sources.landing import header_findings, landed_rows
 
@@ -42,24 +44,42 @@ class Landing:
     fingerprints: DataFrame
 
 
-def check_landing(files: DataFrame, rows: DataFrame, staging: str | None = None) -> Landing:
+def check_landing(files: DataFrame, rows: DataFrame, staging: str | None = None, reuse: bool = True) -> Landing:
     """Header check, validation, per-batch counts and fingerprints of landed files.
 
     With ``staging`` the validated rows are written there (partitioned by batch)
-    and read back, so later steps start from durable files.
+    and read back, so later steps start from durable files.  Without it, and
+    when ``reuse`` is set, the validated rows are checkpointed to the shared
+    checkpoint folder, because counts, fingerprints and verdicts all read them.
     """
     missing = header_findings(files)
-    validated = validation.validate(landed_rows(files, rows))
+    validated = validation.validate(spread(landed_rows(files, rows)))
     if staging:
         validated.write.mode("overwrite").partitionBy("batch_no").parquet(staging)
         validated = rows.sparkSession.read.parquet(staging).select(*validation.VALIDATED_COLUMNS)
+    elif reuse:
+        shared_dir(rows.sparkSession)
+        validated = validated.checkpoint(eager=True)
     summary = validation.validation_summary(validated)
     fps = fingerprint.batch_fingerprints(validated)
     return Landing(files, missing, validated, summary, fps)
 
 
-def committed_fingerprints(fact: DataFrame) -> DataFrame:
-    return fingerprint.batch_fingerprints(fact.select("batch_no", *BUSINESS_FIELDS))
+def committed_fingerprints(fact: DataFrame, landed_counts: DataFrame | None = None) -> DataFrame:
+    """Fingerprints of committed batches.
+
+    With ``landed_counts`` (the ``row_count`` of landed batches) only committed
+    batches of one of those sizes are hashed: equal fingerprints need equal row
+    counts, so the others can never match.  Counting lines per batch reads one
+    column; hashing reads all 32.
+    """
+    lines = spread(fact.select("batch_no", *BUSINESS_FIELDS))
+    if landed_counts is not None:
+        sizes = landed_counts.select("row_count").distinct()
+        counts = fact.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"))
+        candidates = counts.join(F.broadcast(sizes), "row_count").select("batch_no")
+        lines = lines.join(broadcast_if_small(candidates), "batch_no", "left_semi")
+    return fingerprint.batch_fingerprints(lines)
 
 
 LANDED_SCHEMA = "batch_no string, fingerprint string, fail_rows bigint, uploaded_at timestamp_ntz"
@@ -185,10 +205,7 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     staging = wh.path(f"staging/{run_name}")
     landing = check_landing(files, rows, staging)
 
-    committed_fps = wh.fingerprints()
-    if committed_fps is None:
-        wh.append_fingerprints(committed_fingerprints(wh.fact()).withColumn("source", F.lit("committed")))
-        committed_fps = wh.fingerprints()
+    committed_fps = committed_fingerprints(wh.fact(), landing.fingerprints)
     dups, verdicts = judge(landing, committed_fps, history)
     verdicts = verdicts.cache()
 
@@ -202,8 +219,6 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
         lines = assign_line_ids(new_rows, wh.fact(), now)
         months = [r[0] for r in new_rows.select("stat_month").distinct().collect()]
         wh.append_lines(lines)
-        wh.append_fingerprints(landing.fingerprints.join(to_commit, "batch_no", "left_semi").select(
-            "batch_no", "row_count", "fingerprint").withColumn("source", F.lit("committed")))
         wh.refresh(months)
 
     # Events only for batches not already in a final state (a rerun appends nothing).

@@ -320,9 +320,9 @@ def committed_batch_check(spark: SparkSession, base: str) -> DataFrame:
     return batches.committed_batch_check(read_table(spark, base, "batch_events"), order_lines(spark, base))
 
 
-def _landing(spark: SparkSession, base: str, staging: str | None = None) -> import_run.Landing:
+def _landing(spark: SparkSession, base: str, reuse: bool = True) -> import_run.Landing:
     return import_run.check_landing(read_table(spark, base, "landing_files"),
-                                    read_table(spark, base, "landing_rows"), staging)
+                                    read_table(spark, base, "landing_rows"), reuse=reuse)
 
 
 def landing_header_check(spark: SparkSession, base: str) -> DataFrame:
@@ -331,30 +331,31 @@ def landing_header_check(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_landing_rows(spark: SparkSession, base: str) -> DataFrame:
-    return _landing(spark, base).validated
+    return _landing(spark, base, reuse=False).validated
 
 
 def validation_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _landing(spark, base).summary
+    return _landing(spark, base, reuse=False).summary
 
 
 def validation_rule_counts(spark: SparkSession, base: str) -> DataFrame:
-    return validation.validation_rule_counts(_landing(spark, base).validated)
+    return validation.validation_rule_counts(_landing(spark, base, reuse=False).validated)
 
 
 def staging_preview(spark: SparkSession, base: str) -> DataFrame:
-    return validation.staging_preview(_landing(spark, base).validated)
+    return validation.staging_preview(_landing(spark, base, reuse=False).validated)
 
 
 def batch_fingerprint(spark: SparkSession, base: str) -> DataFrame:
-    landed = _landing(spark, base).fingerprints.withColumn("source", F.lit("landing"))
+    landed = _landing(spark, base, reuse=False).fingerprints.withColumn("source", F.lit("landing"))
     committed = import_run.committed_fingerprints(order_lines(spark, base)).withColumn("source", F.lit("committed"))
     return landed.unionByName(committed).select("batch_no", "source", "row_count", "fingerprint")
 
 
 def _judged(spark: SparkSession, base: str) -> tuple[import_run.Landing, DataFrame, DataFrame]:
     landing = _landing(spark, base)
-    dups, verdicts = import_run.judge(landing, import_run.committed_fingerprints(order_lines(spark, base)))
+    committed = import_run.committed_fingerprints(order_lines(spark, base), landing.fingerprints)
+    dups, verdicts = import_run.judge(landing, committed)
     return landing, dups, verdicts
 
 
@@ -381,9 +382,15 @@ def pending_commits(spark: SparkSession, base: str) -> DataFrame:
 IMPORT_NOW = dt.datetime(2026, 1, 27, 0, 0, 0)
 
 
-def _import(spark: SparkSession, base: str, label: str) -> tuple[Warehouse, DataFrame]:
+def _import(spark: SparkSession, base: str, label: str, backfill: bool = False) -> tuple[Warehouse, DataFrame]:
+    """Import the landed files into a fresh warehouse over ``base``.
+
+    With ``backfill`` the aggregate tables are first built for every month, so
+    the import's refresh visibly replaces only the touched months.
+    """
     wh = _warehouse(spark, base, label)
-    wh.backfill()
+    if backfill:
+        wh.backfill()
     result = import_run.run_import(spark, wh, read_table(spark, base, "landing_files"),
                                    read_table(spark, base, "landing_rows"), now=IMPORT_NOW)
     return wh, result
@@ -404,7 +411,7 @@ def commit_validated_batches(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_month_aggregates(spark: SparkSession, base: str) -> DataFrame:
     """dashboard_monthly rows of the months touched by the import's commits."""
-    wh, _ = _import(spark, base, "refresh")
+    wh, _ = _import(spark, base, "refresh", backfill=True)
     appended = wh.appended_lines()
     if appended is None:
         return wh.aggregate("dashboard_monthly").limit(0)

@@ -134,16 +134,6 @@ class Warehouse:
     def append_landed(self, landed: DataFrame) -> None:
         landed.write.mode("append").parquet(self.path("landed_batches"))
 
-    # ------------------------------------------------------------ fingerprints of committed batches
-    def fingerprints(self) -> DataFrame | None:
-        if not self._exists("batch_fingerprints"):
-            return None
-        return self.spark.read.parquet(self.path("batch_fingerprints"))
-
-    def append_fingerprints(self, fps: DataFrame) -> None:
-        fps.write.mode("append").parquet(self.path("batch_fingerprints"))
-
-
 def month_counts(df: DataFrame, table: str) -> DataFrame:
     return df.groupBy("stat_month").agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(table).alias("table_name"), "stat_month", "rows")
