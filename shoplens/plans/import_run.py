@@ -20,7 +20,7 @@ import datetime as dt
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import profit_formula
@@ -128,20 +128,16 @@ def commit_rows(validated: DataFrame, to_commit: DataFrame) -> DataFrame:
 
 
 def assign_line_ids(rows: DataFrame, fact: DataFrame, now: dt.datetime) -> DataFrame:
-    """Give new lines unique ids above the fact's largest id, without a global sort.
+    """Give new lines ids above the fact's largest id, without any sort or per-batch window.
 
-    Each batch gets an id block as large as its highest sheet row number; a
-    line's id is its block start plus its row number.  Blocks come from a
-    running sum over the (small) per-batch table.
+    ``monotonically_increasing_id`` is unique within the job and stable under
+    task retries of the same input split; adding the fact's current maximum
+    keeps ids from ever repeating across imports.
     """
     top = fact.agg(F.coalesce(F.max("line_id"), F.lit(-1)).alias("_top"))
-    blocks = rows.groupBy("batch_no").agg(F.max("row_no").cast("long").alias("_size"))
-    w = Window.orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_size").over(w), F.lit(0)) + F.lit(1)).crossJoin(
-        F.broadcast(top))
-    out = rows.join(F.broadcast(blocks.select("batch_no", "_offset", "_top")), "batch_no")
-    return out.withColumn("line_id", F.col("_top") + F.col("_offset") + F.col("row_no").cast("long")).withColumn(
-        "create_time", ntz(now)).withColumn("is_deleted", F.lit(False))
+    out = rows.crossJoin(F.broadcast(top))
+    return (out.withColumn("line_id", F.col("_top") + F.lit(1) + F.monotonically_increasing_id()).drop("_top")
+            .withColumn("create_time", ntz(now)).withColumn("is_deleted", F.lit(False)))
 
 
 COMMITTED_SCHEMA = ", ".join(

@@ -33,11 +33,10 @@ def run_daily_totals(spark: SparkSession, source: str, checkpoint: str, target:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     totals = daily_totals(reader.parquet(source))
 
-    def upsert(changed: DataFrame, epoch: int) -> None:
-        (changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("stat_date").parquet(target))
+    def replace(result: DataFrame, epoch: int) -> None:
+        result.coalesce(1).write.mode("overwrite").parquet(target)
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(upsert)
+    query = (totals.writeStream.outputMode("complete").foreachBatch(replace)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
