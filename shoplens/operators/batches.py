@@ -77,3 +77,8 @@ def committed_batch_check(events: DataFrame, f: DataFrame) -> DataFrame:
         "batch_no", "logged_rows", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
         (F.col("logged_rows").isNotNull() & F.col("fact_rows").isNotNull()
          & (F.col("logged_rows") == F.col("fact_rows"))).alias("ok"))
+
+
+def clear_batches(staging: DataFrame, batch_nos: DataFrame) -> DataFrame:
+    """Staging rows that remain after dropping the given batches."""
+    return staging.join(batch_nos.select("batch_no").distinct(), "batch_no", "left_anti")

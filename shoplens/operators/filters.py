@@ -125,7 +125,12 @@ def product_match(text: str, with_sku: bool = True) -> Column:
 
 def order_filter(df: DataFrame, flt: Filters) -> DataFrame:
     """Apply the range and business filters of ``flt`` to order lines."""
-    out = in_range(df, flt.range)
+    return business_filter(in_range(df, flt.range), flt)
+
+
+def business_filter(df: DataFrame, flt: Filters) -> DataFrame:
+    """Apply the business filters of ``flt`` (not its range) to order lines."""
+    out = df
     for col in ("category", "product_classification", "dept", "platform", "shop_name"):
         value = getattr(flt, col)
         if value:

@@ -39,3 +39,64 @@ def landed_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of accepted files, without blank sheet lines."""
     ok = accepted_files(files).select("batch_no")
     return rows.where(non_blank()).join(ok, "batch_no", "left_semi")
+
+
+def read_landing_csv(spark, folder: str, pattern: str = "*.csv", import_user: str = "") -> tuple[DataFrame, DataFrame]:
+    """Read landed CSV sheets (UTF-8, header line first) into ``(landing_files, landing_rows)``.
+
+    Every file is one batch, named after the file without its extension.
+    Columns are matched by header name in any order; unknown headers are
+    ignored and absent ones stay null.  Files are grouped by their header
+    line, and each group is read with one positional schema, so a file is
+    never read with another file's column order.  Rows are numbered from 2
+    (the header is row 1) in file order.
+    """
+    import os
+
+    from pyspark.sql import Window
+    from pyspark.sql import types as T
+
+    from shoplens.schema import HEADER_FIELDS
+
+    path = os.path.join(folder, pattern)
+    text = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("pos"), "value")
+    firsts = text.groupBy("path", "file_name", "modified").agg(F.min_by("value", "pos").alias("header_line"))
+    files = firsts.select(
+        "path",
+        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("batch_no"), "file_name",
+        F.lit(import_user).alias("import_user"),
+        F.col("modified").cast("timestamp_ntz").alias("uploaded_at"),
+        F.transform(F.split(F.regexp_replace("header_line", "^﻿", ""), ","),
+                    lambda h: strip_ws(F.regexp_replace(h, '^"|"$', ""))).alias("headers"),
+    )
+    # One distinct header line per layout of the sheet; there are few, so their list comes to the driver.
+    by_header = [(r.headers, [p.path for p in r.paths]) for r in
+                 files.groupBy("headers").agg(F.collect_list(F.struct("path")).alias("paths")).collect()]
+    names = dict(HEADER_FIELDS)
+    parts = []
+    for headers, paths in by_header:
+        cols = [names.get(h, f"_ignored_{i}") for i, h in enumerate(headers)]
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+        df = (spark.read.option("header", True).option("enforceSchema", True).option("multiLine", True)
+              .option("quote", "\"").option("escape", "\"")
+              .schema(schema).csv(paths))
+        df = df.select(*[F.col(c) for c in cols if not c.startswith("_ignored_")],
+                       F.col("_metadata.file_path").alias("path"),
+                       F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_pos"))
+        parts.append(df)
+    if not parts:
+        empty = spark.createDataFrame([], "batch_no string, row_no int, " + ", ".join(
+            f"{f} string" for f in LANDING_FIELDS))
+        return files.drop("path"), empty
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p, allowMissingColumns=True)
+    for f in LANDING_FIELDS:
+        if f not in rows.columns:
+            rows = rows.withColumn(f, F.lit(None).cast("string"))
+    numbered = rows.join(files.select("path", "batch_no"), "path").withColumn(
+        "row_no", (F.row_number().over(Window.partitionBy("path").orderBy("_pos")) + 1).cast("int"))
+    return files.drop("path"), numbered.select("batch_no", "row_no", *LANDING_FIELDS)
