@@ -14,8 +14,14 @@ def as_col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove Unicode white space at both ends (null stays null)."""
-    return F.regexp_replace(as_col(c), rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
+    """Remove Unicode white space at both ends (null stays null).
+
+    Only values whose first or last character is white space go through the
+    replacing regex; the check looks at two one-character strings.
+    """
+    c = as_col(c)
+    edge = F.substring(c, 1, 1).rlike(WHITE_SPACE) | F.substring(c, -1, 1).rlike(WHITE_SPACE)
+    return F.when(edge, F.regexp_replace(c, rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")).otherwise(c)
 
 
 def remove_ws(c: Column | str) -> Column:

@@ -24,9 +24,12 @@ def with_share(grouped: DataFrame, top: DataFrame, value: str = "revenue", name:
     """Attach ``value`` / total of ``value`` over all of ``grouped`` × 100 to the rows of ``top``.
 
     The total is a one-row aggregate of the grouped result, joined by broadcast
-    (its size is one row by construction).
+    (its size is one row by construction).  It reads every column of the
+    grouped result so that both uses share one plan: the grouping shuffle is
+    reused and the fact is scanned once.
     """
-    total = grouped.agg(F.sum(value).alias("_total"))
+    any_group = F.max(F.struct(*grouped.columns))
+    total = grouped.agg(F.when(any_group.isNull(), F.lit(None)).otherwise(F.sum(value)).alias("_total"))
     return top.crossJoin(F.broadcast(total)).withColumn(name, pct(F.col(value), F.col("_total"))).drop("_total")
 
 
