@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import dsum
-from shoplens.functions.times import month_start
+from shoplens.functions.times import add_months, month_start, ntz
 from shoplens.operators.filters import DateRange, Filters
 
 FIRST_MONTH = dt.date(2000, 1, 1)
@@ -36,7 +36,13 @@ def month_slice(f: DataFrame, months: Iterable[dt.date] | None = None) -> DataFr
     """Lines of the given months (all months from 2000 on when ``months`` is None)."""
     out = with_stat_month(f).where(F.col("stat_month") >= F.lit(FIRST_MONTH))
     if months is not None:
-        out = out.where(F.col("stat_month").isin(list(months)))
+        months = sorted(set(months))
+        if not months:
+            return out.where(F.lit(False))
+        # ship-time bounds reach the Parquet reader even where stat_month is derived, not a partition
+        lo, hi = months[0], add_months(months[-1], 1)
+        out = out.where((F.col("ship_time") >= ntz(lo)) & (F.col("ship_time") < ntz(hi))
+                        & F.col("stat_month").isin(months))
     return out
 
 
