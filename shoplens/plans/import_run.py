@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -210,30 +211,40 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     to_commit = validated_batches.join(present, "batch_no", "left_anti").cache()
     new_batches = [r[0] for r in to_commit.collect()]  # batch numbers only: one per landed file
 
-    if new_batches:
+    def commit() -> None:
+        if not new_batches:
+            return
         new_rows = commit_rows(landing.validated, to_commit)
         lines = assign_line_ids(new_rows, wh.fact(), now)
-        months = [r[0] for r in new_rows.select("stat_month").distinct().collect()]
+        months = [r[0] for r in new_rows.select("stat_month").distinct().collect()]  # touched months: few
         wh.append_lines(lines)
         wh.refresh(months)
 
-    # Events only for batches not already in a final state (a rerun appends nothing).
-    state = batches.batch_state(wh.events())
-    final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
-    events = lifecycle_events(files, verdicts, to_commit, now).join(final, "batch_no", "left_anti")
-    wh.append_events(events)
-    wh.append_landed(landed_batches(landing).join(wh.landed_batch_nos(), "batch_no", "left_anti"))
-
-    result = verdicts.join(validated_batches.join(present.unionByName(to_commit), "batch_no", "left_semi")
-                           .withColumn("_done", F.lit(True)), "batch_no", "left")
-    done = F.coalesce(F.col("_done"), F.lit(False))
-    out = result.select(
+    def log_events() -> None:
+        # Only batches not already in a final state get events, so a rerun appends nothing.
+        state = batches.batch_state(wh.events())
+        final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
+        wh.append_events(lifecycle_events(files, verdicts, to_commit, now).join(final, "batch_no", "left_anti"))
+
+    def log_landed() -> None:
+        wh.append_landed(landed_batches(landing).join(wh.landed_batch_nos(), "batch_no", "left_anti"))
+
+    # Every validated batch is committed now or was before (a rerun), so "validated" means committed.
+    done = F.col("status") == "validated"
+    out = verdicts.select(
         "batch_no", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"),
         "total_rows", "fail_rows", "duplicate_rows",
         F.when(done, F.col("total_rows")).otherwise(F.lit(0).cast("bigint")).alias("committed_rows"),
     )
     report = wh.path(f"runs/run={run_name}")
-    out.write.mode("overwrite").parquet(report)
+
+    def write_report() -> None:
+        out.write.mode("overwrite").parquet(report)
+
+    # The fact commit (with its refresh), the event log, the landed list and the report are independent jobs.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for fut in [pool.submit(step) for step in (commit, log_events, log_landed, write_report)]:
+            fut.result()
     if not keep_staging:
         _drop_own_folder(spark, staging)
     verdicts.unpersist()

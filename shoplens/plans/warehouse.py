@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,16 @@ class Warehouse:
         overwritten and all other months stay as they were.
         """
         mode = "static" if replace_all else "dynamic"
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> None:
+            name, df = item
             (df.repartition("stat_month").write.mode("overwrite").option("partitionOverwriteMode", mode)
              .partitionBy("stat_month").parquet(self.path(name)))
 
+        # The tables are independent jobs; submitting them together lets their stages share the executors.
+        with ThreadPoolExecutor(max_workers=len(tables) or 1) as pool:
+            list(pool.map(write, tables.items()))
+
     def backfill(self) -> None:
         lines = aggregates.month_slice(self.fact())
         self.write_aggregates(aggregates.build_all(lines), replace_all=True)
