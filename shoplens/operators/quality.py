@@ -124,3 +124,16 @@ def align(extract: DataFrame) -> DataFrame:
             cols.append((F.col(name).cast(dtype) if present else F.lit(None).cast(dtype)).alias(name))
     aligned = extract.select(*cols)
     return aligned.withColumn("profit", profit_formula()).select(*[n for n, _ in FACT_COLUMNS])
+
+
+def platform_spellings(f: DataFrame) -> DataFrame:
+    """Platforms written in more than one letter case, one row per spelling with its lines and ship times.
+
+    Aggregates treat 'YunShang' and 'yunshang' as two platforms; this report
+    shows where that splits a platform's figures.
+    """
+    spellings = f.groupBy(F.lower("platform").alias("platform_key"), "platform").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ship_time").alias("first_ship_time"),
+        F.max("ship_time").alias("last_ship_time"))
+    n = F.count(F.lit(1)).over(Window.partitionBy("platform_key"))
+    return spellings.withColumn("_n", n).where(F.col("_n") >= 2).drop("_n")

@@ -485,3 +485,7 @@ def export_orders(spark: SparkSession, base: str, start: str = ALL_YEARS[0], end
     target = out or new_work_dir(spark, "export")
     export.write_csv(rows, target)
     return rows
+
+
+def platform_spellings(spark: SparkSession, base: str) -> DataFrame:
+    return quality.platform_spellings(order_lines(spark, base))
