@@ -233,3 +233,23 @@ def role_seed_check(spark: SparkSession, roles: DataFrame, scopes: DataFrame, li
         F.coalesce("star_types", F.lit(0)).cast("bigint").alias("star_types"),
         F.coalesce("active_users", F.lit(0)).cast("bigint").alias("active_users"),
     )
+
+
+def user_policy(policies: DataFrame, user_id: int) -> dict:
+    """One user's resolved policy as a dict (one row of ``resolve_policies``); sees nothing when absent."""
+    row = policies.where(F.col("user_id") == F.lit(user_id)).limit(1).collect()
+    if not row:
+        return {f"all_{t}": False for t in SCOPE_TYPES} | {PLURAL[t]: [] for t in SCOPE_TYPES}
+    return row[0].asDict()
+
+
+def scoped(lines: DataFrame, policies: DataFrame, user_id: int, requested: dict | None = None) -> DataFrame:
+    """Lines one user may see, optionally narrowed by requested dept / platform / shop_name values.
+
+    A request narrows inside the user's scope and never widens it.
+    """
+    out = apply_scope(lines, user_policy(policies, user_id))
+    for col, value in (requested or {}).items():
+        if value:
+            out = out.where(F.col(col) == F.lit(value))
+    return out

@@ -95,3 +95,20 @@ def test_per_user_totals_match_brute_force(spark, folder):
         assert row.lines == len(seen)
         assert row.orders == len({x["order_no"] for x in seen})
         assert row.revenue == sum((x["share_receivable"] for x in seen), Decimal("0"))
+
+
+def test_scoped_lines_narrow_and_never_widen(spark, tables):
+    policies = security.resolve_policies(*tables)
+    rows = [("ASIA", "BUILDING", "S1"), ("ASIA", "MACHINERY", "S2"), ("EUROPE", "BUILDING", "S3"),
+            ("AFRICA", "BUILDING", "S4")]
+    lines = spark.createDataFrame(rows, "dept string, platform string, shop_name string")
+
+    def seen(uid, req=None):
+        return sorted(r.shop_name for r in security.scoped(lines, policies, uid, req).collect())
+
+    assert seen(1) == ["S1", "S2", "S3", "S4"]
+    assert seen(3) == ["S1", "S2", "S3"]
+    assert seen(3, {"dept": "AFRICA"}) == []
+    assert seen(3, {"platform": "BUILDING"}) == ["S1", "S3"]
+    assert seen(6) == ["S1"]
+    assert seen(4) == [] and seen(7) == [] and seen(99) == []
