@@ -112,3 +112,15 @@ def test_scoped_lines_narrow_and_never_widen(spark, tables):
     assert seen(3, {"platform": "BUILDING"}) == ["S1", "S3"]
     assert seen(6) == ["S1"]
     assert seen(4) == [] and seen(7) == [] and seen(99) == []
+
+
+def test_replace_role_scopes(spark, tables):
+    _, _, _, scopes = tables
+    out = security.replace_role_scopes(spark, scopes, [(3, "线上一部，线上二部, ,", "*,LeMall", ""),
+                                                       (9, "X", "", "S")])
+    rows = sorted((r.role_id, r.scope_type, r.scope_value) for r in out.collect())
+    assert (3, "dept", "线上一部") in rows and (3, "dept", "线上二部") in rows
+    assert [r for r in rows if r[0] == 3 and r[1] != "dept"] == [(3, "platform", "*")]
+    assert [r for r in rows if r[0] == 9] == [(9, "dept", "X"), (9, "shop", "S")]
+    untouched = sorted((r[1], r[2], r[3]) for r in SCOPES if r[1] not in (3, 9))
+    assert [r for r in rows if r[0] not in (3, 9)] == untouched
