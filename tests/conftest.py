@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -17,11 +16,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[8]", shuffle_partitions=8, app="shoplens-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="shoplens-tests-")
-        s.conf.set("spark.checkpoint.dir", path)
-    yield s
+    yield build_session("local[8]", shuffle_partitions=8, app="shoplens-tests")
 
 
 @pytest.fixture(scope="session")
