@@ -22,8 +22,8 @@ from shoplens.sources.tables import read_table
 
 #: Least share of words in common, in percent of the union.
 PERCENT = 80
-#: Words are counted in this many classes by hash, so that the counts have a fixed size.
-WORD_CLASSES = 1 << 14
+#: Words are counted in this many classes by hash, so that the counts have a fixed size: one byte for each class.
+WORD_CLASSES = 1 << 20
 
 _HASH = (1 << 56) - 1
 
@@ -33,14 +33,17 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("id").isNotNull())
 
 
+def _class(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(WORD_CLASSES - 1)).cast("int")
+
+
 def _commonness(docs: DataFrame, text_col: str) -> Column:
-    """A constant array: for each word class, how often its words occur, on a logarithmic scale up to 127."""
+    """A constant with a byte for each word class: how often its words occur, on a logarithmic scale up to 127."""
     words = docs.select(F.explode(word_array(F.col(text_col))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(F.lit(WORD_CLASSES - 1)).alias("class")).count().collect()  # fixed size
-    scale = np.zeros(WORD_CLASSES, np.int64)
-    for row in counts:
-        scale[row["class"]] = min(127, int(3 * np.log2(1 + row["count"])))
-    return F.lit(scale)
+    counts = words.groupBy(_class(F.xxhash64("word")).alias("class")).count().toArrow()  # at most WORD_CLASSES rows
+    scale = np.zeros(WORD_CLASSES, np.uint8)
+    scale[counts["class"].to_numpy()] = np.minimum(127, 3 * np.log2(1 + counts["count"].to_numpy()))
+    return F.lit(scale.tobytes())
 
 
 def _word_set(text: Column) -> Column:
@@ -50,8 +53,11 @@ def _word_set(text: Column) -> Column:
 def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT) -> DataFrame:
     """Pairs of lines (``id``, ``line``, ``text``) that may reach the similarity, the earlier one first; equal lines count once."""
     def ranked(words: Column) -> Column:
-        return F.sort_array(F.transform(words, lambda h: F.shiftleft(F.coalesce(F.get(
-            commonness, h.bitwiseAND(F.lit(WORD_CLASSES - 1)).cast("int")), F.lit(0)), 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))))
+        def rank(h: Column) -> Column:
+            common = F.ascii(F.substring(commonness, _class(h) + 1, F.lit(1)).cast("string")).cast("long")
+            return F.shiftleft(common, 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))
+
+        return F.sort_array(F.transform(words, rank))
 
     def rarest(words: Column) -> Column:
         size = F.size(words)
@@ -61,11 +67,16 @@ def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT)
                              bound(ranked(_word_set(F.col("text"))), rarest).alias("prefix")).where("prefix.size > 0")
     once = described.groupBy("same").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
     words = once.select("place", F.col("prefix.size").alias("size"), F.posexplode("prefix.words").alias("at", "word"))
-    first, later = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "at")]) for side in ("a", "b"))
-    most = (F.least("at_a", "at_b") + F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b")))
-    return first.join(later, "word").where(
-        (F.col("place_a") < F.col("place_b")) & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b")))).select("place_a", "place_b").distinct()
+    smaller, larger = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "at")]) for side in "ab")
+    # of the smaller set of a pair, fewer words need to be looked at: those outside the least overlap of equal sizes
+    smaller = smaller.where(F.col("at_a") <= F.col("size_a") - F.ceil(F.col("size_a") * 2 * percent / (100 + percent)))
+    total = F.col("size_a") + F.col("size_b")
+    # if this is the rarest common word, all words before it are in one set only
+    alone = total - 2 * F.ceil(total * percent / (100 + percent))
+    found = smaller.join(larger, "word").where(
+        (F.struct("size_a", "place_a") < F.struct("size_b", "place_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
+        & (F.col("at_a") + F.col("at_b") <= alone))
+    return found.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
