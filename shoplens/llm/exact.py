@@ -1,7 +1,7 @@
 """Exact duplicates by sorting contents: equal texts become neighbours and are compared in full.
 
-The table is range-partitioned by normalised text and identifier, with splitters that Spark samples, and every
-partition is sorted with spilling to disk. One pass compares each text with the one before it. Since the identifier
+The table is range-partitioned by the beginning of the normalised text, its SHA-256 and the identifier, with splitters
+that Spark samples (so that no whole text is sampled), and every partition is sorted with spilling to disk. One pass compares each text with the one before it. Since the identifier
 is part of the sort key, a text with very many copies is spread over several partitions; its runs are joined again
 by their SHA-256, of which only those of runs at partition starts are needed.
 
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import stored
 from shoplens.sources.tables import read_table
 
+#: Characters of a text that decide its place before its digest does.
+SPLITTER_CHARS = 64
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -49,11 +51,12 @@ def sort_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``keep`` says which identifier of a group stays, ``smallest`` or ``largest``.
     """
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), CAPITALS, CAPITALS.lower())
-    keyed = docs.select(text.alias("text"), F.col(id_col).alias("id"))
+    keyed = docs.select(text.alias("text"), F.col(id_col).alias("id")).select(
+        F.substring("text", 1, SPLITTER_CHARS).alias("begin"), F.sha2(F.encode("text", "UTF-8"), 256).alias("sha"), "text", "id")
     order = F.col("id").asc_nulls_last() if keep == "smallest" else F.col("id").desc_nulls_last()
-    ordered = keyed.repartitionByRange("text", order).sortWithinPartitions("text", order)
+    ordered = keyed.repartitionByRange("begin", "sha", order).sortWithinPartitions("begin", "sha", order)
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = stored(ordered.select("text", "id", F.sha2(F.encode("text", "UTF-8"), 256).alias("sha")).mapInArrow(
+    rows = stored(ordered.select("text", "id", "sha").mapInArrow(
         _mark_runs, f"id {kind}, text_sha256 string, part int, run long, head boolean"), "sorted")
 
     runs = rows.groupBy("part", "run").agg(

@@ -98,8 +98,9 @@ def _apply_runs(length: int, kind: pa.DataType):
         for batch in batches:
             out = []
             for number, text, runs in zip(*(batch.column(c) for c in range(3))):
-                text, data = text.as_py(), (text.as_py() or "").encode()
-                start, count, known, sample = (np.array(x, np.int64) for x in zip(*((r["start"], r["windows"], r["known"], r["sample"]) for r in runs.as_py() or ()))) if runs.as_py() else (np.zeros(0, np.int64),) * 4
+                text, runs = text.as_py(), runs.as_py() or []
+                data = (text or "").encode()
+                start, count, known, sample = (np.array([r[name] for r in runs], np.int64) for name in ("start", "windows", "known", "sample"))
                 row = {"id": number.as_py()}
                 if sample.any():
                     hasher = SpanHasher(np.frombuffer(data, np.uint8))
