@@ -2,7 +2,7 @@
 
 Every window of ``LENGTH`` bytes is assigned to an anchor: of all shorter strings inside it, the one with the smallest
 hash. Equal windows have equal anchors at equal places, so a window can only repeat where its anchor does. Windows with
-the same anchor occurrence form a run, about seventy windows long, which is all that is shuffled at first. A run that
+the same anchor occurrence form a run, about fifty windows long, which is all that is shuffled at first. A run that
 occurs elsewhere with the same surroundings repeats as a whole. Only for the other runs of repeated anchors, at the
 edges of copied passages, are single windows hashed and compared.
 
@@ -28,7 +28,7 @@ from shoplens.sources.tables import read_table
 #: Bytes of the shortest repeated string that is removed.
 LENGTH = 200
 #: Bytes of the strings that serve as anchors.
-ANCHOR = 64
+ANCHOR = 100
 
 _PLACE = np.uint64((1 << 28) - 1)
 
@@ -91,7 +91,7 @@ _RESULT = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 def _apply_runs(length: int, kind: pa.DataType):
     """Finish texts whose repeated windows are all known; for the others, hash the windows still to be compared."""
     schema = pa.schema([("id", kind), ("text", pa.string()), ("first", pa.list_(pa.int32())), ("count", pa.list_(pa.int32())),
-                        ("places", pa.list_(pa.int32())), ("hashes", pa.list_(pa.int64())), ("lent", pa.list_(pa.int64())),
+                        ("own", pa.list_(pa.struct([("start", pa.int32()), ("hashes", pa.list_(pa.int64()))]))), ("lent", pa.list_(pa.int64())),
                         ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,11 +104,10 @@ def _apply_runs(length: int, kind: pa.DataType):
                 row = {"id": number.as_py()}
                 if sample.any():
                     hasher = SpanHasher(np.frombuffer(data, np.uint8))
-                    for name, chosen in (("hashes", (known == 0)), ("lent", (known == 1) & (sample == 1))):
-                        places = np.concatenate([np.arange(a, a + n) for a, n in zip(start[chosen], count[chosen])] or [np.zeros(0, np.int64)])
-                        row[name] = hasher(places, places + length).view(np.int64)
-                        if name == "hashes":
-                            row["places"] = places.astype(np.int32)
+                    hashed = [hasher(np.arange(a, a + n), np.arange(a, a + n) + length).view(np.int64) if used else None
+                              for a, n, used in zip(start, count, sample)]
+                    row["own"] = [{"start": a, "hashes": h} for a, h, k in zip(start, hashed, known) if not k]
+                    row["lent"] = [x for h, k, used in zip(hashed, known, sample) if k and used for x in h]
                 first, count = start[known == 1], count[known == 1]
                 if (known == 0).any():
                     row |= {"text": text, "first": first.astype(np.int32), "count": count.astype(np.int32)}
@@ -147,24 +146,27 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = docs.schema[id_col].dataType.simpleString()
     arrow_kind = to_arrow_type(docs.schema[id_col].dataType)
     keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    runs = stored(keyed.mapInArrow(_find_runs(length), f"id {kind}, start int, windows int, anchor long, whole long"), "runs")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("varied")).where("n > 1")
-    repeated = stored(runs.join(anchors.select("anchor", "varied"), "anchor"), "repeated")
+    # finding the runs again is cheaper than keeping those of all texts
+    runs = keyed.mapInArrow(_find_runs(length), f"id {kind}, start int, windows int, anchor long, whole long")
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    repeated = stored(runs.join(anchors, "anchor", "left_semi"), "repeated")
+    varied = repeated.groupBy("anchor").agg((F.min("whole") != F.max("whole")).alias("varied"))
     kinds = repeated.groupBy("anchor", "whole").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("sample"))
+        F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("sample")).join(varied, "anchor")
     # a run with copies is known to repeat; one of its copies lends its windows to runs with the same anchor
     marked = repeated.join(kinds, ["anchor", "whole"]).select(
         "id", F.struct("start", "windows", (F.col("copies") > 1).cast("int").alias("known"),
                        (F.col("varied") & (F.struct("id", "start") == F.col("sample"))).cast("int").alias("sample")).alias("run"))
     by_text = marked.groupBy("id").agg(F.collect_list("run").alias("runs"))  # bounded by the length of the text
     partly = stored(keyed.join(by_text, "id", "left").mapInArrow(
-        _apply_runs(length, arrow_kind), f"id {kind}, text string, first array<int>, count array<int>, places array<int>, "
-        f"hashes array<long>, lent array<long>, {_RESULT}"), "partly")
+        _apply_runs(length, arrow_kind), f"id {kind}, text string, first array<int>, count array<int>, "
+        f"own array<struct<start int, hashes array<long>>>, lent array<long>, {_RESULT}"), "partly")
 
-    own = partly.select("id", F.explode(F.arrays_zip("places", "hashes")).alias("w")).select("id", "w.places", F.col("w.hashes").alias("hash"))
+    own = partly.select("id", F.inline("own")).select("id", "start", F.posexplode("hashes").alias("at", "hash")).select(
+        "id", (F.col("start") + F.col("at")).alias("place"), "hash")
     lent = partly.select(F.explode("lent").alias("hash")).select("hash", F.lit(2).alias("n"))
     again = own.select("hash", F.lit(1).alias("n")).union(lent).groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1")
-    places = own.join(again, "hash", "left_semi").groupBy("id").agg(F.collect_list("places").alias("places"))
+    places = own.join(again, "hash", "left_semi").groupBy("id").agg(F.collect_list("place").alias("places"))
     pending = partly.where("kept_sha256 is null").select("id", "text", "first", "count").join(places, "id", "left")
     finished = partly.where("kept_sha256 is not null").select("id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     return finished.union(pending.mapInArrow(_apply_windows(length, arrow_kind), f"id {kind}, {_RESULT}")).withColumnRenamed("id", id_col)
