@@ -127,8 +127,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_task: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        found = [batch for batch in batches if len(batch)]
+        if found:
+            table = pa.Table.from_batches(found)
             sequences, offsets = pack(table["length"].to_numpy(), capacity)
             sequences += TaskContext.get().partitionId() << 40
             table = table.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
