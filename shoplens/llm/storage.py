@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,15 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a DataFrame once as Parquet and return the table read back, so later steps never compute it again."""
-    path = new_path(df.sparkSession, label)
+    """Write a DataFrame once as Parquet and return the table read back, so later steps never compute it again.
+
+    Spark deletes the shuffle files of a finished step only when the driver collects its garbage, which may be long after
+    the disks are full; so that is asked for here.
+    """
+    spark, schema = df.sparkSession, df.schema
+    path = new_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
