@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,8 +55,9 @@ def check_landing(files: DataFrame, rows: DataFrame, staging: str | None = None,
     missing = header_findings(files)
     validated = validation.validate(spread(landed_rows(files, rows)))
     if staging:
+        schema = validated.schema  # an import without valid rows leaves no file to infer it from
         validated.write.mode("overwrite").partitionBy("batch_no").parquet(staging)
-        validated = rows.sparkSession.read.parquet(staging).select(*validation.VALIDATED_COLUMNS)
+        validated = rows.sparkSession.read.schema(schema).parquet(staging).select(*validation.VALIDATED_COLUMNS)
     elif reuse:
         shared_dir(rows.sparkSession)
         validated = validated.checkpoint(eager=True)
@@ -209,22 +209,22 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     present = wh.committed_batch_nos()
     validated_batches = verdicts.where(F.col("status") == "validated").select("batch_no")
     to_commit = validated_batches.join(present, "batch_no", "left_anti").cache()
-    new_batches = [r[0] for r in to_commit.collect()]  # batch numbers only: one per landed file
+    # Only batches not already in a final state get events, so a rerun appends nothing. A run that stopped between the
+    # append and its end left batches in the fact that are not marked as committed; their months are refreshed now.
+    state = batches.batch_state(wh.events())
+    final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
+    unfinished = validated_batches.join(final, "batch_no", "left_anti").union(to_commit).distinct().cache()
+    events = lifecycle_events(files, verdicts, unfinished, now).join(final, "batch_no", "left_anti").cache()
+    events.count()  # before the log grows
 
     def commit() -> None:
-        if not new_batches:
-            return
-        new_rows = commit_rows(landing.validated, to_commit)
-        lines = assign_line_ids(new_rows, wh.fact(), now)
-        months = [r[0] for r in new_rows.select("stat_month").distinct().collect()]  # touched months: few
-        wh.append_lines(lines)
-        wh.refresh(months)
-
-    def log_events() -> None:
-        # Only batches not already in a final state get events, so a rerun appends nothing.
-        state = batches.batch_state(wh.events())
-        final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
-        wh.append_events(lifecycle_events(files, verdicts, to_commit, now).join(final, "batch_no", "left_anti"))
+        """The steps of a commit in their order; "committed" is logged when everything else is done."""
+        wh.append_events(events.where("status <> 'committed'"))
+        if not to_commit.isEmpty():
+            wh.append_lines(assign_line_ids(commit_rows(landing.validated, to_commit), wh.fact(), now))
+        touched = commit_rows(landing.validated, unfinished).select("stat_month").distinct()
+        wh.refresh([r[0] for r in touched.collect()])  # touched months: few
+        wh.append_events(events.where("status = 'committed'"))
 
     def log_landed() -> None:
         wh.append_landed(landed_batches(landing).join(wh.landed_batch_nos(), "batch_no", "left_anti"))
@@ -241,13 +241,14 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     def write_report() -> None:
         out.write.mode("overwrite").parquet(report)
 
-    # The fact commit (with its refresh), the event log, the landed list and the report are independent jobs.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        for fut in [pool.submit(step) for step in (commit, log_events, log_landed, write_report)]:
-            fut.result()
+    commit()
+    log_landed()
+    write_report()
     if not keep_staging:
         _drop_own_folder(spark, staging)
     verdicts.unpersist()
     to_commit.unpersist()
+    unfinished.unpersist()
+    events.unpersist()
     return spark.read.parquet(report).select("batch_no", "status", "total_rows", "fail_rows", "duplicate_rows",
                                              "committed_rows")

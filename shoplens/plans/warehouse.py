@@ -104,6 +104,7 @@ class Warehouse:
             month_list = [r[0] for r in month_df.collect()]
         else:
             month_list = sorted(set(months))
+        month_list = [m for m in month_list if m >= aggregates.FIRST_MONTH]
         if not month_list:
             return
         month_df = self.spark.createDataFrame([(m,) for m in month_list], "stat_month date")

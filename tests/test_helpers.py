@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.numbers import change_pct, pct
 from shoplens.functions.text import mask_address, mask_name, mask_phone, spreadsheet_safe
 from shoplens.operators.aggregates import can_use_global_monthly, can_use_product_monthly
-from shoplens.operators.filters import DateRange, Filters, preset_range
+from shoplens.operators.filters import DateRange, Filters, default_range
 
 
 def test_range_validation():
@@ -26,11 +26,7 @@ def test_range_validation():
 
 def test_presets():
     today = dt.date(2026, 7, 9)  # a Thursday
-    assert preset_range("last7", today) == DateRange.of("2026-07-03", "2026-07-09")
-    assert preset_range("lastWeek", today) == DateRange.of("2026-06-29", "2026-07-05")
-    assert preset_range("lastMonth", today) == DateRange.of("2026-06-01", "2026-06-30")
-    assert preset_range("quarter", today) == DateRange.of("2026-07-01", "2026-07-09")
-    assert preset_range("lastYear", today).start == dt.date(2025, 7, 10)
+    assert default_range(today) == DateRange.of("2026-06-01", "2026-06-30")
 
 
 def test_aggregate_routing():

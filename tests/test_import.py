@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates
@@ -79,3 +80,39 @@ def test_verdicts_on_the_landed_files(spark):
     appended = wh.appended_lines()
     committed = sum(r.committed_rows for r in out.values())
     assert (appended.count() if appended is not None else 0) == committed
+
+
+def test_interrupted_commit_is_finished_by_the_next_run(spark, monkeypatch):
+    base = os.path.join(data_root(), "sf0.001")
+    wh = _warehouse(spark, base, "test-interrupted")
+    files, rows = _tables(spark, base)
+
+    def stop(months):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "refresh", stop)
+        with pytest.raises(InterruptedError):
+            run_import(spark, wh, files, rows, now=NOW)
+    landed = files.select("batch_no")
+    assert wh.events().join(landed, "batch_no", "left_semi").where("status = 'committed'").isEmpty()
+    out = run_import(spark, wh, files, rows, now=NOW + dt.timedelta(hours=1)).where("status = 'committed'")
+    assert wh.appended_lines().count() == out.agg(F.sum("committed_rows")).first()[0]
+    full = aggregates.build_all(aggregates.month_slice(wh.fact()))["dashboard_monthly"]
+    ok, why = same_rows(wh.aggregate("dashboard_monthly").select(*full.columns).drop("refreshed_at").collect(),
+                        full.drop("refreshed_at").collect())
+    assert ok, why
+
+
+def test_file_without_valid_rows_and_batch_numbers_of_digits(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    files, rows = _tables(spark, base)
+    wh = _warehouse(spark, base, "test-digits")
+    batch = run_import(spark, wh, files, rows, now=NOW).where("status = 'committed'").first().batch_no
+    one = files.where(F.col("batch_no") == batch).withColumn("batch_no", F.lit("0012345"))
+    own = rows.where(F.col("batch_no") == batch).withColumn("batch_no", F.lit("0012345"))
+    fresh = _warehouse(spark, base, "test-digits")
+    assert [(r.batch_no, r.status) for r in run_import(spark, fresh, one, own, now=NOW).collect()] == [("0012345", "committed")]
+    assert {r.batch_no for r in fresh.appended_lines().select("batch_no").collect()} == {"0012345"}
+    none = _warehouse(spark, base, "test-no-rows")
+    assert [r.status for r in run_import(spark, none, one, own.limit(0), now=NOW).collect()] == ["failed"]
