@@ -3,7 +3,9 @@
 A line is the set of its words. All documents are counted for how common words are, and each line sorts its words by
 rarity. Two sets can only reach the similarity if they share one of their rarest words, a prefix of about a fifth of
 each set, so only these words are joined. Pairs whose sizes or positions rule the similarity out are dropped in the
-join; the rest is confirmed on the full sets. The order only decides how much is compared, never the result.
+join, and so are pairs whose bitmaps differ too much: a bitmap has a bit for each class of words, set if the line has an
+odd number of them, so two bitmaps differ in no more bits than the sets differ in words. The rest is confirmed on the
+full sets. Order and bitmaps only decide how much is compared, never the result.
 
 A line is removed if an equal or similar line stands earlier, by document id and then by line number. Equal lines are
 grouped before the join, so common lines cost nothing there. Lines without words, nulls and documents without id keep
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.wordcolumns import bound, plain, word_array
+from shoplens.llm.wordcolumns import bound, word_array
 from shoplens.sources.tables import read_table
 
 #: Least share of words in common, in percent of the union.
@@ -37,9 +39,9 @@ def _class(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(F.lit(WORD_CLASSES - 1)).cast("int")
 
 
-def _commonness(docs: DataFrame, text_col: str) -> Column:
+def _commonness(lines: DataFrame) -> Column:
     """A constant with a byte for each word class: how often its words occur, on a logarithmic scale up to 127."""
-    words = docs.select(F.explode(word_array(F.col(text_col))).alias("word"))
+    words = lines.select(F.explode(word_array(F.col("text"))).alias("word"))
     counts = words.groupBy(_class(F.xxhash64("word")).alias("class")).count().toArrow()  # at most WORD_CLASSES rows
     scale = np.zeros(WORD_CLASSES, np.uint8)
     scale[counts["class"].to_numpy()] = np.minimum(127, 3 * np.log2(1 + counts["count"].to_numpy()))
@@ -50,6 +52,19 @@ def _word_set(text: Column) -> Column:
     return F.array_distinct(F.transform(word_array(text), lambda w: F.xxhash64(w)))
 
 
+def _same(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _bitmap(words: Column, half: int) -> Column:
+    """One half of the 128 parity bits of a word set."""
+    def flip(bits: Column, word: Column) -> Column:
+        own = F.shiftright(word, 6).bitwiseAND(F.lit(1)) if half else F.shiftright(F.bitwise_not(word), 6).bitwiseAND(F.lit(1))
+        return bits.bitwiseXOR(F.call_function("shiftleft", own, word.bitwiseAND(F.lit(63)).cast("int")))
+
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
 def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT) -> DataFrame:
     """Pairs of lines (``id``, ``line``, ``text``) that may reach the similarity, the earlier one first; equal lines count once."""
     def ranked(words: Column) -> Column:
@@ -61,33 +76,35 @@ def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT)
 
     def rarest(words: Column) -> Column:
         size = F.size(words)
-        return F.struct(size.alias("size"), F.slice(words, 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("words"))
+        return F.struct(size.alias("size"), _bitmap(words, 0).alias("even"), _bitmap(words, 1).alias("odd"),
+                        F.slice(words, 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("words"))
 
-    described = lines.select(F.struct("id", "line").alias("place"), F.unhex(F.md5(plain(F.col("text")))).alias("same"),
+    described = lines.select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"),
                              bound(ranked(_word_set(F.col("text"))), rarest).alias("prefix")).where("prefix.size > 0")
     once = described.groupBy("same").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
-    words = once.select("place", F.col("prefix.size").alias("size"), F.posexplode("prefix.words").alias("at", "word"))
-    smaller, larger = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "at")]) for side in "ab")
+    words = once.select("place", "prefix.size", "prefix.even", "prefix.odd", F.posexplode("prefix.words").alias("at", "word"))
+    smaller, larger = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "at", "even", "odd")]) for side in "ab")
     # of the smaller set of a pair, fewer words need to be looked at: those outside the least overlap of equal sizes
     smaller = smaller.where(F.col("at_a") <= F.col("size_a") - F.ceil(F.col("size_a") * 2 * percent / (100 + percent)))
     total = F.col("size_a") + F.col("size_b")
     # if this is the rarest common word, all words before it are in one set only
     alone = total - 2 * F.ceil(total * percent / (100 + percent))
+    unlike = F.bit_count(F.col("even_a").bitwiseXOR(F.col("even_b"))) + F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b")))
     found = smaller.join(larger, "word").where(
         (F.struct("size_a", "place_a") < F.struct("size_b", "place_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
-        & (F.col("at_a") + F.col("at_b") <= alone))
+        & (F.col("at_a") + F.col("at_b") <= alone) & (unlike <= alone))
     return found.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row per line to remove: id, ``line`` (from 0), the earlier ``same_id`` and ``same_line``, and ``similarity``."""
     lines = _lines(docs, id_col, text_col)
-    keys = lines.select("id", "line", F.unhex(F.md5(plain(F.col("text")))).alias("same")).where(F.trim(plain(F.col("text"))) != "")
+    keys = lines.where(F.col("text").rlike("[^\t-\r ]")).select("id", "line", _same(F.col("text")).alias("same"))
     copied = keys.groupBy("same").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     equal = keys.join(copied, "same").where(F.struct("id", "line") != F.col("first")).select(
         "id", "line", F.col("first.id").alias("same_id"), F.col("first.line").alias("same_line"), F.lit(1.0).alias("similarity"))
 
-    pairs = stored(similar_pairs(lines, _commonness(docs, text_col), percent), "pairs")
+    pairs = stored(similar_pairs(lines, _commonness(lines), percent), "pairs")
     needed = pairs.select(F.explode(F.array("place_a", "place_b")).alias("place")).distinct().select("place.*")
     sets = stored(lines.join(needed, ["id", "line"]).dropDuplicates(["id", "line"]).select(
         F.struct("id", "line").alias("place"), _word_set(F.col("text")).alias("words")), "sets")

@@ -7,13 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_BREAKS = "\t\n\x0b\f\r"
-
 
 def plain(text: Column) -> Column:
-    """Text with A-Z in lower case and every white-space character as a space."""
-    return F.translate(text, _CAPITALS + _BREAKS, _CAPITALS.lower() + " " * len(_BREAKS))
+    """Text in lower case with every white-space character as a space."""
+    text = F.lower(text)
+    for character in "\t\n\x0b\f\r":  # costs less than one translate(), which looks up each character of the text
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return text
 
 
 def word_array(text: Column) -> Column:
