@@ -7,8 +7,10 @@ banded, and documents that share a band are candidates. The share of equal regis
 collisions, estimates their similarity; pairs that may reach the threshold are confirmed on the full sets.
 
 Documents with equal sets are treated as one, so groups of copies add no pairs. Of the members of a band, each is first
-compared with one leader; later rounds compare only documents that are not yet in the same component, until every
-candidate pair is either confirmed, refuted or inside one component. With the default bands a pair of similarity 0.8
+compared with the band's leader, its smallest id. Where a band still holds several components after that, everything that
+shares a band with this leader is compared in blocks of bounded size, and two blocks return one link per document at most.
+Many documents just below the threshold are thus compared with each other, but no rows are made for their pairs.
+With the default bands a pair of similarity 0.8
 is missed with a probability below one in a million.
 
 Null, empty and blank texts have no shingles and are linked with nothing. Rows that repeat an identifier are linked
@@ -36,6 +38,10 @@ MANTISSA_BITS = 10
 CHANCE = 0.7 / (1 << MANTISSA_BITS)
 #: Pairs whose estimated similarity is lower than the threshold by more than this are dropped: six standard deviations.
 MARGIN = 6 * (0.8 * 0.2 / REGISTERS) ** 0.5
+#: Blocks of texts that are compared with each other hold about this much, or one longer text.
+BLOCK_TEXTS, BLOCK_CHARACTERS = 256, 4_000_000
+#: Shingles that the matrix of a block comparison has at a time.
+MATRIX_COLUMNS = 4096
 
 _HASH_BITS = np.uint64(56)
 _HASH_MASK = np.uint64((1 << 56) - 1)
@@ -115,18 +121,20 @@ def _estimate(threshold: float):
     return run
 
 
+def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for _, _, data, offsets in byte_blocks(texts):
+        hashes, begins = shingle_sets(data, offsets, size)
+        yield from (hashes[begins[i]:begins[i + 1]] for i in range(len(begins) - 1))
+
+
 def _confirm(size: int, percent: int):
     """Keep pairs whose full shingle sets have at least ``percent`` of their union in common."""
 
-    def sets(texts: pa.Array) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in byte_blocks(texts):
-            hashes, begins = shingle_sets(data, offsets, size)
-            yield from (hashes[begins[i]:begins[i + 1]] for i in range(len(begins) - 1))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
-            for left, right in zip(sets(batch.column(2)), sets(batch.column(3))):
+            for left, right in zip(_sets(batch.column(2), size), _sets(batch.column(3), size)):
                 both = np.concatenate([left, right])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
@@ -136,6 +144,49 @@ def _confirm(size: int, percent: int):
     return run
 
 
+def _compare_blocks(size: int, percent: int):
+    """Link every text of one block to the first text that it is connected with by links between two blocks."""
+
+    def run(table: pa.Table) -> pa.Table:
+        sets = list(_sets(table["text"], size))
+        sizes, block = np.array([len(s) for s in sets]), table["block"].to_numpy()
+        left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(sets)), sizes), uses[column] > 1
+        row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+            a, b = np.searchsorted(column, [start, start + MATRIX_COLUMNS])
+            has = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+            has[row[a:b], column[a:b] - start] = 1
+            common += has[left] @ has[right].T
+        i, j = np.nonzero(100 * common >= percent * (sizes[left][:, None] + sizes[right] - common))
+        i, j = left[i], right[j]
+        group, before = np.arange(len(sets)), None
+        while before is None or (group != before).any():
+            before = group.copy()
+            np.minimum.at(group, i, before[j])
+            np.minimum.at(group, j, before[i])
+        linked = np.flatnonzero(group != np.arange(len(sets)))
+        return pa.table({"a": table["id"].take(pa.array(group[linked])), "b": table["id"].take(pa.array(linked))})
+
+    return run
+
+
+def _links_in_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that connect the members (``id``) of each group (``first``) as all links between them do."""
+    kind = members.schema["id"].dataType.simpleString()
+    lengths = texts.select("id", F.length("text").alias("length"))
+    blocks = members.join(lengths, "id").groupBy("first").agg(
+        F.ceil(F.count("*") / BLOCK_TEXTS + F.sum("length") / BLOCK_CHARACTERS).alias("blocks"))
+    placed = members.join(blocks, "first").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "first", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    return dealt.join(texts, "id").groupBy("first", "low", "high").applyInArrow(_compare_blocks(size, percent), f"a {kind}, b {kind}")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5,
                           percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: its id, ``n_shingles`` and ``component_id``, the smallest id of its group."""
@@ -164,23 +215,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         full = likely.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b").select("a", "b", "left", "right")
         return stored(full.mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"), "confirmed")
 
-    def apart(members: DataFrame, found: DataFrame) -> DataFrame:
-        """Members of bands that still hold more than one component, with the component of each."""
-        now = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        return stored(now.join(mixed.select("band"), "band", "left_semi"), "apart")
-
-    # one leader for each document, then the leader of every band, then whatever is still apart
     links = confirmed(members.where("first < id").groupBy("id").agg(F.min("first").alias("a")).select("a", F.col("id").alias("b")))
-    left = apart(members, connected_components(links))
-    heads = left.select(F.col("first").alias("id"), "band").distinct().join(left.select("id", "band", "component"), ["id", "band"])
-    heads = heads.select("band", F.col("component").alias("head"))
-    links = links.union(confirmed(left.join(heads, "band").where("first < id and component <> head")
-                                  .select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()))
-    left = apart(left.select("band", "id", "first"), connected_components(links)).select("band", "id", "component")
-    other = left.toDF("band", "b", "other")
-    links = links.union(confirmed(left.join(other, "band").where("id < b and component <> other")
-                                  .select(F.col("id").alias("a"), "b").distinct()))
+    now = members.join(connected_components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = stored(members.join(mixed.select("band"), "band", "left_semi").select("first", "id").distinct(), "apart")
+    links = links.union(stored(_links_in_blocks(apart, texts, shingle_words, percent), "links"))
     components = connected_components(links).withColumnRenamed("id", "leader")
     grouped = classes.join(components, "leader", "left").select(*digest, F.coalesce("component", "leader").alias("component_id"))
     return described.select("id", *digest).join(grouped, digest, "left").select(
