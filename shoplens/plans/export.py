@@ -11,7 +11,7 @@ inside values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,18 +38,36 @@ def newest_lines(f: DataFrame, rng: DateRange, limit: int) -> DataFrame:
     return kept.orderBy(*newest_first()).limit(limit)
 
 
-def export_rows(f: DataFrame, rng: DateRange, limit: int = 50_000, mask: bool = False) -> DataFrame:
-    """Export rows in the fixed column order; text neutralised, numbers and times unchanged."""
-    rows = newest_lines(f, rng, limit)
+def _safe_rows(rows: DataFrame, mask: bool) -> DataFrame:
+    """The export columns and ``line_id``, with text neutralised after masking."""
     if mask:
-        rows = rows.drop("receiver_name", "receiver_phone", "receiver_address").select("*", *masked_receivers())
+        others = [c for c in rows.columns if c not in ("receiver_name", "receiver_phone", "receiver_address")]
+        rows = rows.select(*others, *masked_receivers())
     types = dict((fld.name, fld.dataType) for fld in rows.schema.fields)
     cols = [spreadsheet_safe(c).alias(c) if isinstance(types[c], T.StringType) else F.col(c) for c in EXPORT_COLUMNS]
-    return rows.select(*cols, "line_id").orderBy(*newest_first()).select(*EXPORT_COLUMNS)
+    return rows.select(*cols, "line_id")
+
+
+def export_rows(f: DataFrame, rng: DateRange, limit: int = 50_000, mask: bool = False) -> DataFrame:
+    """Export rows in the fixed column order; text neutralised, numbers and times unchanged."""
+    return _safe_rows(newest_lines(f, rng, limit), mask).orderBy(*newest_first()).select(*EXPORT_COLUMNS)
+
+
+def all_rows_masked(f: DataFrame, rng: DateRange) -> DataFrame:
+    """Every line of the range with masked receivers, and its ``line_id`` for sorting."""
+    return _safe_rows(in_range(f, rng), mask=True)
+
+
+def write_csv_parts(rows: DataFrame, path: str) -> None:
+    """CSV files that continue each other, newest lines first, each with a header line; ``path`` must not exist yet."""
+    _csv(rows.orderBy(*newest_first()).select(*EXPORT_COLUMNS).write).csv(path)
+
+
+def _csv(writer: DataFrameWriter) -> DataFrameWriter:
+    return (writer.option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"')
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").option("encoding", "UTF-8"))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """One CSV file with a header line; every field quoted, quotes doubled inside values."""
-    (rows.coalesce(1).write.mode("overwrite").option("header", True).option("quoteAll", True)
-     .option("quote", '"').option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("encoding", "UTF-8").csv(path))
+    _csv(rows.coalesce(1).write.mode("overwrite")).csv(path)

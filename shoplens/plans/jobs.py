@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import aggregates, batches, kpis, quality, questions, security, semantic, sketches, validation
-from shoplens.operators.filters import DateRange, in_range
+from shoplens.operators import (
+    aggregates, batches, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
+)
+from shoplens.operators.filters import DateRange, Filters, in_range
 from shoplens.plans import export, import_run
 from shoplens.plans.warehouse import Warehouse, month_counts
 from shoplens.session import new_work_dir
@@ -24,6 +26,7 @@ from shoplens.sources.tables import order_lines, read_table, table_path
 QUARTER = ("2025-03-01", "2025-05-31")
 HALF_YEAR = ("2025-01-01", "2025-06-30")
 ALL_YEARS = ("2023-01-01", "2025-12-31")
+STAFF_RANGE = ("2023-10-01", "2025-12-31")
 MONTH = "2025-05"
 MONTHS = ("2025-03", "2025-05")
 
@@ -139,6 +142,27 @@ def scoped_top_products(spark: SparkSession, base: str, start: str = QUARTER[0],
     return security.scoped_top_products(spark, policies, in_range(order_lines(spark, base), _rng(start, end)))
 
 
+def _visible(spark: SparkSession, base: str, user: int | None, filters: Filters) -> DataFrame:
+    """Order lines for one user (default: the first who sees only a part of them) and the chosen filters."""
+    policies = security.resolve_policies(*_security_tables(spark, base))
+    user = staff_view.first_restricted_user(policies) if user is None else user
+    return staff_view.visible_lines(order_lines(spark, base), policies, user, filters)
+
+
+def scoped_dashboard(spark: SparkSession, base: str, start: str = STAFF_RANGE[0], end: str = STAFF_RANGE[1],
+                     user: int | None = None, product: str = "hx0000", **filters) -> DataFrame:
+    """The dashboard page of one user; ``filters`` are fields of ``Filters``."""
+    rng = _rng(start, end).validate()
+    return staff_view.dashboard_page(_visible(spark, base, user, Filters(rng, product=product, **filters)), rng)
+
+
+def scoped_metric_query(spark: SparkSession, base: str, start: str = STAFF_RANGE[0], end: str = STAFF_RANGE[1],
+                        user: int | None = None, filters: dict | None = None, **spec) -> DataFrame:
+    """The metric query over the lines that one user may see and that pass ``filters`` (fields of ``Filters``)."""
+    rng = _rng(start, end).validate()
+    return semantic.metric_query(_visible(spark, base, user, Filters(rng, **(filters or {}))), _spec(start, end, **spec))
+
+
 def user_role_list(spark: SparkSession, base: str) -> DataFrame:
     users, links, roles, _ = _security_tables(spark, base)
     return security.user_role_list(users, links, roles)
@@ -487,5 +511,13 @@ def export_orders(spark: SparkSession, base: str, start: str = ALL_YEARS[0], end
     return rows
 
 
+def export_orders_masked(spark: SparkSession, base: str, start: str = ALL_YEARS[0], end: str = ALL_YEARS[1],
+                         out: str | None = None) -> DataFrame:
+    """All lines of the range with masked receivers; the sorted CSV part files are written to ``out``."""
+    rows = export.all_rows_masked(order_lines(spark, base), _rng(start, end))
+    export.write_csv_parts(rows, out or f"{new_work_dir(spark, 'export')}/lines")
+    return rows.select(*export.EXPORT_COLUMNS)
+
+
 def platform_spellings(spark: SparkSession, base: str) -> DataFrame:
     return quality.platform_spellings(order_lines(spark, base))
