@@ -8,8 +8,9 @@ odd number of them, so two bitmaps differ in no more bits than the sets differ i
 full sets. Order and bitmaps only decide how much is compared, never the result.
 
 A line is removed if an equal or similar line stands earlier, by document id and then by line number. Equal lines are
-grouped before the join, so common lines cost nothing there. Lines without words, nulls and documents without id keep
-what they have. Rows that repeat an id count as one document. Everything is done with DataFrame functions.
+grouped before the join, so common lines cost nothing there. All links between different lines are kept, and linked
+lines form classes. Lines without words, nulls and documents without id keep what they have. Rows that repeat an id count
+as one document. Everything is done with DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.components import connected_components
 from shoplens.llm.storage import stored
 from shoplens.llm.wordcolumns import bound, word_array
 from shoplens.sources.tables import read_table
@@ -96,14 +98,8 @@ def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT)
     return found.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b")).distinct()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """One row per line to remove: id, ``line`` (from 0), the earlier ``same_id`` and ``same_line``, and ``similarity``."""
-    lines = _lines(docs, id_col, text_col)
-    keys = lines.where(F.col("text").rlike("[^\t-\r ]")).select("id", "line", _same(F.col("text")).alias("same"))
-    copied = keys.groupBy("same").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    equal = keys.join(copied, "same").where(F.struct("id", "line") != F.col("first")).select(
-        "id", "line", F.col("first.id").alias("same_id"), F.col("first.line").alias("same_line"), F.lit(1.0).alias("similarity"))
-
+def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """All pairs of different lines that reach the similarity: ``place_a``, the later ``place_b`` and ``similarity``."""
     pairs = stored(similar_pairs(lines, _commonness(lines), percent), "pairs")
     needed = pairs.select(F.explode(F.array("place_a", "place_b")).alias("place")).distinct().select("place.*")
     sets = stored(lines.join(needed, ["id", "line"]).dropDuplicates(["id", "line"]).select(
@@ -111,11 +107,50 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     both = pairs.join(sets.toDF("place_a", "words_a"), "place_a").join(sets.toDF("place_b", "words_b"), "place_b")
     common = F.size(F.array_intersect("words_a", "words_b"))
     counted = both.select("place_a", "place_b", common.alias("common"), (F.size("words_a") + F.size("words_b")).alias("total"))
-    alike = counted.where((100 + percent) * F.col("common") >= percent * F.col("total")).groupBy("place_b").agg(
-        F.min(F.struct("place_a", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))).alias("best"))
-    near = alike.select("place_b.id", "place_b.line", F.col("best.place_a.id").alias("same_id"),
-                        F.col("best.place_a.line").alias("same_line"), "best.similarity")
-    return equal.union(near).withColumnRenamed("id", id_col)
+    return counted.where((100 + percent) * F.col("common") >= percent * F.col("total")).select(
+        "place_a", "place_b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))
+
+
+def _copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The place of every line with words, and the first place of each text that occurs more than once, both by ``same``."""
+    keys = lines.where(F.col("text").rlike("[^\t-\r ]")).select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"))
+    return keys, keys.groupBy("same").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+
+
+def _rows(links: DataFrame, id_col: str, *more: Column) -> DataFrame:
+    return links.select(F.col("place_b.id").alias(id_col), "place_b.line", F.col("place_a.id").alias("same_id"),
+                        F.col("place_a.line").alias("same_line"), "similarity", *more)
+
+
+def _equal(keys: DataFrame, copied: DataFrame) -> DataFrame:
+    return keys.join(copied, "same").where(F.col("place") != F.col("first")).withColumnsRenamed(
+        {"first": "place_a", "place": "place_b"}).withColumn("similarity", F.lit(1.0))
+
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+    """One row per link of a line to an earlier one: id, ``line`` (from 0), ``same_id``, ``same_line`` and ``similarity``.
+
+    A copy is linked to the first of the equal lines, and the first ones are linked to all earlier ones they are similar to.
+    Every line that occurs as ``line`` is one to remove.
+    """
+    lines = _lines(docs, id_col, text_col)
+    return _rows(_equal(*_copies(lines)), id_col).union(_rows(similar_links(lines, percent), id_col))
+
+
+def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
+    """The links of ``repeated_lines`` with the class both lines belong to, named by its first line: ``class_id`` and ``class_line``.
+
+    Lines are in one class if a chain of links connects them.
+    """
+    lines = _lines(docs, id_col, text_col)
+    links = stored(similar_links(lines, percent), "links")
+    classes = connected_components(links.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))).toDF("first", "class")
+    keys, copied = _copies(lines)
+    # equal lines without similar ones are a class of their own
+    named = copied.join(classes, "first", "left").withColumn("class", F.coalesce("class", "first"))
+    similar = links.join(classes.withColumnRenamed("first", "place_a"), "place_a")
+    name = F.col("class.id").alias("class_id"), F.col("class.line").alias("class_line")
+    return _rows(_equal(keys, named), id_col, *name).union(_rows(similar, id_col, *name))
 
 
 def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,5 +162,5 @@ def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", t
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the documents that repeats an earlier one."""
-    return repeated_lines(read_table(spark, folder, "documents"))
+    """Every link of a line of the documents to an earlier one, with the class of the two."""
+    return line_classes(read_table(spark, folder, "documents"))

@@ -10,7 +10,7 @@ import pytest
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact import sort_duplicates
-from shoplens.llm.lines import repeated_lines, without_lines
+from shoplens.llm.lines import line_classes, repeated_lines, without_lines
 from shoplens.llm.near import near_duplicate_groups
 from shoplens.llm.spans import remove_repeats
 from tests.llm.texts import EMPTY, LOWER, SCHEMA, invented, words
@@ -84,6 +84,25 @@ def test_repeated_lines(spark):
             assert left[i] == "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in expected)
 
 
+def test_line_links_and_classes(spark):
+    rows = invented(3)
+    places: dict[str, list[tuple[int, int]]] = {}
+    for i, text, _ in rows:
+        for k, line in enumerate((text or "").split("\n")):
+            if words(line):
+                places.setdefault(line, []).append((i, k))
+    sets = {found[0]: set(words(line)) for line, found in places.items()}
+    links = {(b, a) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    links |= {(copy, found[0]) for found in places.values() for copy in found[1:]}
+    group = {place: place for found in places.values() for place in found}
+    for b, a in links:
+        low, high = sorted((group[a], group[b]))
+        group = {place: low if g == high else g for place, g in group.items()}
+    found = line_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(links) > len({b for b, _ in links})
+    assert {((r.doc_id, r.line), (r.same_id, r.same_line), (r.class_id, r.class_line)) for r in found} == {(b, a, group[b]) for b, a in links}
+
+
 def test_repeated_spans(spark):
     rows = invented(4) + [(900, "ab" * 160, ""), (901, "q" * 199, ""), (902, "q" * 199, "")]
     texts = {i: (text or "").encode() for i, text, _ in rows}
@@ -99,6 +118,6 @@ def test_repeated_spans(spark):
         assert r.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
-@pytest.mark.parametrize("operator", [sort_duplicates, near_duplicate_groups, repeated_lines, remove_repeats])
+@pytest.mark.parametrize("operator", [sort_duplicates, near_duplicate_groups, repeated_lines, line_classes, remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame(EMPTY, SCHEMA)).collect() == []
