@@ -20,7 +20,8 @@ _SCOPES = frozenset("ul ol menu dl table".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # closed in itself, so nothing after it belongs to it
+    r"|<(script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|audio|video)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)>"
     r"|<[!?/][^>]*>", re.S | re.I)

@@ -14,6 +14,7 @@ from shoplens.llm import language, quality
 from shoplens.llm.archives import parse_records, read_archives, write_archives
 from shoplens.llm.decontamination import find_leaks
 from shoplens.llm.extraction import bundled_pages, extract_text, train
+from shoplens.llm.htmltree import parse
 from shoplens.llm.packing import document_pieces, pack, pack_pieces
 from shoplens.llm.storage import new_path
 from shoplens.llm.wordpieces import word_pieces
@@ -59,6 +60,14 @@ def test_main_text(spark):
     assert found == {1: "A & B\nOne two three\nx", 2: "Text.", 3: "", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="icon" />', "<svg/>", '<svg aria-label="a > b" viewBox="0 0 1 1"/>', "<math/>", '<svg-icon name="x"></svg-icon>',
+    '<video-js id="v"></video-js>', "<title-bar></title-bar>", "<svg><text>drawn</text></svg>", '<svg\nwidth="1"><path d="M0"/></svg>'])
+def test_text_after_icons_and_custom_elements(tag):
+    found = [node.text for node in parse(f"<article><p>Before {tag}it.</p><p>After it.</p></article>") if node.text]
+    assert found == ["Before it.", "After it."]
+
+
 def test_leaks(spark):
     items = [(i, " ".join(f"w{i}x{k}" for k in range(20 + i))) for i in range(8)] + [(50, None), (51, " "), (52, "only three words")]
     edited = items[7][1].split()
