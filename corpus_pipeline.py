@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, lines, near, packing, quality
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import row_key, stored
 from shoplens.sources.tables import read_table
 
 
@@ -37,8 +37,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", row_key("doc_id", "text"))  # documents without id are dropped as well
+    leaks = decontamination.find_leaks(keyed, read_table(spark, folder, "benchmark"), id_col="_key")
+    return keyed.join(leaks.select("_key"), "_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ must be equal, which is a plain join. Candidates are confirmed by their exact sh
 shingle weighs as often as it occurs.
 
 Null, empty and blank texts match nothing. Equal items are matched each on their own, and each row of a repeated document
-is judged by itself. An item with fewer than five words is one shingle and matches only a text of just these words. Everything is done with DataFrame functions.
+is judged by itself. Documents without id are searched as well; the result has a row with a null id for each of their
+texts and items. An item with fewer than five words is one shingle and matches only a text of just these words. Everything is done with DataFrame functions.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import row_key, stored
 from shoplens.llm.wordcolumns import bound, shingle_bag, shingles, word_array
 from shoplens.sources.tables import read_table
 
@@ -55,7 +56,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per document row and benchmark item found in it: id, item, ``start`` (word) and ``similarity`` of the best window."""
     items = benchmark.select(F.col(item_col).alias("item"), word_array(F.col(item_text_col)).alias("words")).where(
         "size(words) > 0").withColumn("size", F.size("words"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(row_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
     seeds = items.select("size", F.posexplode(shingles(F.col("words"), SHINGLE_WORDS)).alias("place", "shingle")).distinct()
     placed = texts.select("id", F.posexplode(shingles(word_array(F.col("text")), SHINGLE_WORDS)).alias("at", "shingle"))
     # windows may begin before the text does; they are moved inside
@@ -79,7 +80,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     scored = both.select("id", "item", "start", (common / (F.size("own") + F.size("theirs") - common)).alias("similarity"))
     best = scored.where(F.col("similarity") >= similarity).groupBy("id", "item").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
-    return best.select(F.col("id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.start")).alias("start"), "best.similarity")
+    return best.select(F.col("id.id").alias(id_col), F.col("item").alias(item_col), (-F.col("best.start")).alias("start"), "best.similarity")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

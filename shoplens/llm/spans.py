@@ -8,7 +8,8 @@ edges of copied passages, are single windows hashed and compared.
 
 Strings are compared by 64-bit hashes. Matches never cross documents, but the second place may be in the same document
 and may overlap. Null counts as an empty text; texts shorter than a window stay whole. Rows that repeat an identifier
-and text are copies of each other, so both lose their text; identifiers should therefore be unique.
+and text are copies of each other, so both lose their text; identifiers should therefore be unique. Rows without identifier
+are told apart by their texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import row_key, stored
 from shoplens.llm.textbytes import SpanHasher, byte_blocks, mix
 from shoplens.sources.tables import read_table
 
@@ -143,9 +144,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Per row of ``docs``: its id, ``n_bytes``, ``n_removed``, ``n_spans`` and the SHA-256 of the bytes that stay."""
     from pyspark.sql.pandas.types import to_arrow_type
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    arrow_kind = to_arrow_type(docs.schema[id_col].dataType)
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    keyed = docs.select(row_key(id_col, text_col).alias("id"), F.col(text_col).alias("text"))
+    kind = keyed.schema["id"].dataType.simpleString()
+    arrow_kind = to_arrow_type(keyed.schema["id"].dataType)
     # finding the runs again is cheaper than keeping those of all texts
     runs = keyed.mapInArrow(_find_runs(length), f"id {kind}, start int, windows int, anchor long, whole long")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
@@ -169,7 +170,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = own.join(again, "hash", "left_semi").groupBy("id").agg(F.collect_list("place").alias("places"))
     pending = partly.where("kept_sha256 is null").select("id", "text", "first", "count").join(places, "id", "left")
     finished = partly.where("kept_sha256 is not null").select("id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-    return finished.union(pending.mapInArrow(_apply_windows(length, arrow_kind), f"id {kind}, {_RESULT}")).withColumnRenamed("id", id_col)
+    found = finished.union(pending.mapInArrow(_apply_windows(length, arrow_kind), f"id {kind}, {_RESULT}"))
+    return found.select(F.col("id.id").alias(id_col), "n_bytes", "n_removed", "n_spans", "kept_sha256")
 
 
 def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import gc
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.session import shared_dir
 
@@ -28,3 +29,9 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     gc.collect()
     spark.sparkContext._jvm.System.gc()
     return spark.read.schema(schema).parquet(path)
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A key that is never null: ``id``, and for rows without one the digest of their ``text``, so that only copies share a key."""
+    missing = F.when(F.col(id_col).isNull(), F.md5(F.col(text_col)))
+    return F.struct(F.col(id_col).alias("id"), missing.alias("text"))

@@ -118,6 +118,14 @@ def test_repeated_spans(spark):
         assert r.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_repeated_spans_without_ids(spark):
+    shared = "".join(chr(97 + k * k % 23) + str(k) for k in range(120))
+    rows = [(None, f"first {shared}", ""), (None, f"{shared} second", ""), (None, "third", ""), (None, None, "")]
+    found = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    kept = [hashlib.sha256(text).hexdigest() for text in (b"first ", b" second", b"third", b"")]
+    assert {r.doc_id for r in found} == {None} and sorted(r.kept_sha256 for r in found) == sorted(kept)
+
+
 @pytest.mark.parametrize("operator", [sort_duplicates, near_duplicate_groups, repeated_lines, line_classes, remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame(EMPTY, SCHEMA)).collect() == []

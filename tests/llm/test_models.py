@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_benchmark_leaks
 from shoplens.llm import language, quality
 from shoplens.llm.archives import parse_records, read_archives, write_archives
 from shoplens.llm.decontamination import find_leaks
@@ -78,6 +79,16 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id, r.start) for r in found.collect()} == {(1, 2, 2), (2, 7, 0), (5, 52, 0), (7, 1, 0), (7, 4, 21)}
 
 
+def test_leaks_without_document_ids(spark):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(3)]
+    rows = [(None, "begins " + items[0][1], ""), (None, items[2][1], ""), (None, "clean text of no interest to anyone here", ""), (None, None, "")]
+    docs, benchmark = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(items, "item_id int, text string")
+    assert {(r.doc_id, r.item_id, r.start) for r in find_leaks(docs, benchmark).collect()} == {(None, 0, 1), (None, 2, 0)}
+    folder = new_path(spark, "test-leaks")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
+    assert {r.text for r in drop_benchmark_leaks(spark, docs, folder).collect()} == {rows[2][1], None}
+
+
 def test_word_pieces_equal_the_library():
     rng = random.Random(7)
     texts = ["".join(rng.choices("abcdefghinorstuABC'.,!?01éÉßüΣ \n\t", k=60)) for _ in range(800)] + ["a<|endoftext|>b <|endoftext|>", "", " "]
