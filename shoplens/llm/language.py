@@ -24,6 +24,8 @@ from shoplens.sources.tables import read_table
 
 #: Documents learned from per language at most, chosen by the hash of their id.
 SAMPLE_PER_LANGUAGE = 1000
+#: Parts of a language that are ranked on their own before the sample is taken.
+SLICES = 64
 CENTROIDS = 4
 #: Cosine with the nearest centroid below which a text is marked as rejected.
 LEAST_SIMILARITY = 0.2
@@ -77,21 +79,26 @@ def cluster(vectors: np.ndarray, count: int, steps: int = 12) -> np.ndarray:
     return centroids
 
 
-def fit(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+def fit(known: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
         per_language: int = SAMPLE_PER_LANGUAGE) -> CentroidModel:
-    """Learn centroids from at most ``per_language`` rows of each language in ``known``; n-gram weights from all ``docs``."""
-    order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
-    chosen = (known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).dropna()
-              .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language).select("_id", "_lang"))
+    """Learn centroids from at most ``per_language`` rows of each language in ``known``, and n-gram weights from all its rows.
+
+    Rows are ranked by a hash of their id, first within slices of a language, so that no task gets a whole language.
+    """
+    chosen = known.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).dropna().withColumn("_hash", F.xxhash64("_id"))
+    for group in (["_lang", F.pmod("_hash", F.lit(SLICES))], ["_lang"]):
+        order = Window.partitionBy(*group).orderBy("_hash", "_id")
+        chosen = chosen.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_language)
+    chosen = chosen.select("_id", "_lang")
     sample = known.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
     answers, counts = collect_counts(sample, "_text", "_lang", letter_counts)
-    frequencies = inverse_frequencies(docs, text_col, letter_counts)
+    frequencies = inverse_frequencies(known, text_col, letter_counts)
     languages, centroids = [], []
     for language in sorted(set(answers)):
         own = unit_rows(np.sqrt(counts[np.array(answers) == language]) * frequencies)
         own = own[np.abs(own).sum(axis=1) > 0]
         if len(own):
-            found = cluster(own[np.lexsort(own.T[:8])], CENTROIDS)
+            found = cluster(own[sorted(range(len(own)), key=lambda i: own[i].tobytes())], CENTROIDS)
             centroids.append(found)
             languages += [language] * len(found)
     stacked = np.concatenate(centroids).astype(np.float32) if centroids else np.zeros((0, BUCKETS), np.float32)
@@ -117,5 +124,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a quarter of the documents is never learned from."""
     docs = read_table(spark, folder, "documents")
     known = docs.where(~held_out("doc_id", 4, 2))
-    found = identify(docs.select("doc_id", "text"), fit(docs, known))
+    found = identify(docs.select("doc_id", "text"), fit(known.where(F.col("lang").isNotNull())))
     return found.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), "lang_pred", "score", "rejected")

@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_benchmark_leaks
@@ -42,13 +43,30 @@ def test_languages(spark):
     vocabulary = {"en": "the house and with there thing", "de": "das Haus und schön mit nicht", "fr": "la maison et avec très où"}
     rows = [(i, " ".join(rng.choices(vocabulary[lang].split(), k=12)), lang) for i, lang in enumerate(list(vocabulary) * 40)]
     docs = spark.createDataFrame(rows + [(900, None, "en"), (901, "12 + 3", "en"), (902, "the house", None)], "doc_id long, text string, lang string")
-    found = {r.doc_id: r for r in language.identify(docs, language.fit(docs, docs.where("doc_id % 2 = 0"))).collect()}
+    found = {r.doc_id: r for r in language.identify(docs, language.fit(docs.where("doc_id % 2 = 0"))).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in rows)
     assert [found[i].lang_pred for i in (900, 901, 902)] == ["und", "und", "en"] and found[901].score == 0
-    nothing = language.fit(docs, docs.limit(0))
+    nothing = language.fit(docs.limit(0))
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_held_out_texts_are_not_learned_from(spark):
+    words = {"en": "the house and with there thing", "de": "das Haus und schön mit nicht"}
+    rng = random.Random(8)
+    rows = [(i, " ".join(rng.choices(words[lang].split(), k=12)), lang) for i, lang in enumerate(list(words) * 60)]
+    paths = []
+    for held_out_text in (None, "entirely other words und ganz andere Wörter"):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+        if held_out_text:
+            docs = docs.withColumn("text", F.when(quality.held_out("doc_id", 4, 2), F.lit(held_out_text)).otherwise(F.col("text")))
+        paths.append(new_path(spark, "languages"))
+        docs.write.parquet(f"{paths[-1]}/documents.parquet")
+    before, after = ({r.doc_id: r for r in language.document_languages(spark, path).collect()} for path in paths)
+    learned = [i for i, r in before.items() if not r.held_out]
+    assert 0 < len(learned) < len(rows) and all(before[i].lang_pred == after[i].lang_pred for i in learned)
+    assert [before[i].score for i in learned] == pytest.approx([after[i].score for i in learned], abs=1e-5)
+
+
 def test_main_text(spark):
     comment = "<p>A reader writes a rather long comment about all of this.</p>"
     pages = {
