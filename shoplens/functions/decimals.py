@@ -13,6 +13,8 @@ _DIGITS = r"\p{Nd}(?:_?\p{Nd})*"
 DECIMAL_SYNTAX = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?$"
 NON_FINITE_SYNTAX = r"(?i)^[+-]?(?:inf|infinity|s?nan\p{Nd}*)$"
 WIDE = T.DecimalType(38, 18)
+#: Holds every amount within its limit as it was written, so that a few of them can be added without rounding.
+EXACT = T.DecimalType(30, 18)
 
 
 def number_text(c: Column | str) -> Column:
@@ -37,6 +39,11 @@ def rounded(wide: Column, raw_blank: Column, error: Column, target: T.DecimalTyp
     return F.when(raw_blank | error.isNotNull(), F.lit(0).cast(target)).otherwise(wide.cast(target))
 
 
+def exact(wide: Column, raw_blank: Column, error: Column) -> Column:
+    """The parsed value before any rounding; 0 when blank or on error."""
+    return F.when(raw_blank | error.isNotNull(), F.lit(0).cast(EXACT)).otherwise(wide.try_cast(EXACT))
+
+
 def parse_decimal(c: Column | str, limit: str, target: T.DecimalType) -> tuple[Column, Column]:
     """Parse a landed number cell.
 

@@ -90,5 +90,6 @@ def spreadsheet_safe(c: Column | str) -> Column:
 
 
 def like_contains(c: Column | str, text: str) -> Column:
-    """Case-insensitive 'contains' where % and _ in ``text`` act as SQL wildcards."""
-    return as_col(c).ilike(f"%{text}%")
+    """Case-insensitive 'contains' where % and _ in ``text`` act as SQL wildcards and a backslash stands for itself."""
+    pattern = text.replace("\\", "\\\\")
+    return as_col(c).ilike(f"%{pattern}%")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import dsum
+from shoplens.functions.text import like_contains
 from shoplens.functions.times import add_months, month_start, ntz
 from shoplens.operators.filters import DateRange, Filters
 
@@ -144,5 +145,5 @@ def agg_filter(rows: DataFrame, flt: Filters) -> DataFrame:
         if value:
             out = out.where(F.col(col) == F.lit(value))
     if flt.product:
-        out = out.where(F.col("product_name").ilike(f"%{flt.product}%") | F.col("product_no").ilike(f"%{flt.product}%"))
+        out = out.where(like_contains("product_name", flt.product) | like_contains("product_no", flt.product))
     return out

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import change_pct, dsum, pct, ratio
-from shoplens.functions.text import masked_receivers
+from shoplens.functions.text import like_contains, masked_receivers
 from shoplens.operators.filters import DateRange, in_range
 from shoplens.operators.topk import top_k, top_k_per_group
 
@@ -291,10 +291,10 @@ def order_search(f: DataFrame, rng: DateRange, product: str = "", order_no: str
     """Lines matching product text (name, number or SKU) and order-number text; newest ``n`` first."""
     lines = in_range(f, rng)
     if product:
-        lines = lines.where(F.col("product_name").ilike(f"%{product}%") | F.col("product_no").ilike(f"%{product}%")
-                            | F.col("sku_id").ilike(f"%{product}%"))
+        lines = lines.where(like_contains("product_name", product) | like_contains("product_no", product)
+                            | like_contains("sku_id", product))
     if order_no:
-        lines = lines.where(F.col("order_no").ilike(f"%{order_no}%"))
+        lines = lines.where(like_contains("order_no", order_no))
     cols = ["line_id", "order_no", "ship_time", "product_no", "product_name", "sku_id", "shop_name",
             "share_receivable"]
     picked = lines.select(*cols, "receiver_name", "receiver_phone", "receiver_address")

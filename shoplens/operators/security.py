@@ -21,17 +21,13 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import dsum
 from shoplens.functions.text import strip_ws
-from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.topk import top_k_per_group
 from shoplens.schema import SCOPE_COLUMNS, SCOPE_TYPES, SEED_ROLES
 
 PLURAL = {"dept": "depts", "platform": "platforms", "shop": "shops"}
+CELL = ["dept", "platform", "shop_name"]
 POLICY_COLUMNS = ["all_dept", "depts", "all_platform", "platforms", "all_shop", "shops"]
 
-# Largest number of distinct policies broadcast into the visibility test; above it
-# the test runs as a shuffled cartesian product of policies and cells.
-MAX_BROADCAST_POLICIES = 200_000
-
 
 def _sorted_set(c: Column) -> Column:
     return F.array_sort(F.collect_set(c))
@@ -89,16 +85,24 @@ def _policy_ids(policies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, distinct
 
 
-def _visible_cells(spark: SparkSession, distinct_policies: DataFrame, cells: DataFrame) -> DataFrame:
-    """(policy_id, dept, platform, shop_name) pairs for every distinct policy and fact cell it may see."""
-    side = broadcast_if_small(distinct_policies, MAX_BROADCAST_POLICIES)
-    return cells.crossJoin(side).where(visible()).select("policy_id", "dept", "platform", "shop_name")
-
+def _visible_cells(policies: DataFrame, cells: DataFrame) -> DataFrame:
+    """(policy_id, dept, platform, shop_name) pairs for every distinct policy and fact cell it may see.
 
-CELL = ["dept", "platform", "shop_name"]
+    Each policy is indexed under the values of one scope type that it restricts (shops before platforms before
+    departments), and a cell looks up its own values there; the other types are checked on what is found.  Only the one
+    policy that restricts nothing meets every cell.
+    """
+    kind, values = F.lit(""), F.array(F.lit(""))
+    for t in SCOPE_TYPES:
+        kind = F.when(~F.col(f"all_{t}"), F.lit(t)).otherwise(kind)
+        values = F.when(~F.col(f"all_{t}"), F.col(PLURAL[t])).otherwise(values)
+    index = policies.withColumns({"kind": kind, "value": F.explode(values)})
+    lookups = [F.struct(F.lit(t).alias("kind"), F.col(SCOPE_COLUMNS[t]).alias("value")) for t in SCOPE_TYPES]
+    own = cells.select("*", F.inline(F.array(*lookups, F.struct(F.lit("").alias("kind"), F.lit("").alias("value")))))
+    return own.join(index, ["kind", "value"]).where(visible()).select("policy_id", *CELL)
 
 
-def _per_policy(spark: SparkSession, policies: DataFrame, lines: DataFrame, keys: list[str],
+def _per_policy(policies: DataFrame, lines: DataFrame, keys: list[str],
                 measures: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Pre-aggregate ``lines`` by cell + ``keys``, join visible (policy, cell) pairs.
 
@@ -107,20 +111,30 @@ def _per_policy(spark: SparkSession, policies: DataFrame, lines: DataFrame, keys
     users, distinct = _policy_ids(policies)
     pre = lines.groupBy(*CELL, *keys).agg(*[m.alias(n) for n, m in measures.items()])
     cells = pre.select(*CELL).distinct()
-    pairs = _visible_cells(spark, distinct, cells)
+    pairs = _visible_cells(distinct, cells)
     return users, pre.join(pairs, CELL)
 
 
+def _visible_orders(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct orders per policy.  Orders with lines in the same cells are counted together before they meet the policies."""
+    touched = lines.select("order_no", F.struct(*CELL).alias("cell")).distinct().groupBy("order_no").agg(
+        F.array_sort(F.collect_list("cell")).alias("cells"))
+    together = touched.groupBy("cells").agg(F.count("order_no").alias("orders"))
+    seen = together.select("cells", "orders", F.inline("cells")).join(pairs, CELL).select("policy_id", "cells", "orders").distinct()
+    return seen.groupBy("policy_id").agg(F.sum("orders").alias("orders"))
+
+
 def scope_join(spark: SparkSession, policies: DataFrame, lines: DataFrame) -> DataFrame:
     """Sales totals of the lines each active user may see; zeros when none."""
-    users, rows = _per_policy(spark, policies, lines, ["order_no"], {
-        "revenue": F.sum("share_receivable"), "qty": F.sum("qty"), "profit": F.sum("profit"),
-        "lines": F.count(F.lit(1)),
-    })
-    per_policy = rows.groupBy("policy_id").agg(
+    users, distinct = _policy_ids(policies)
+    per_cell = lines.groupBy(*CELL).agg(
+        F.sum("share_receivable").alias("revenue"), F.sum("qty").alias("qty"), F.sum("profit").alias("profit"),
+        F.count(F.lit(1)).alias("lines"))
+    pairs = _visible_cells(distinct, per_cell.select(*CELL))
+    sums = per_cell.join(pairs, CELL).groupBy("policy_id").agg(
         dsum("revenue").alias("revenue"), dsum("qty").alias("qty"), dsum("profit").alias("profit"),
-        F.sum("lines").cast("bigint").alias("lines"), F.countDistinct("order_no").alias("orders"),
-    )
+        F.sum("lines").cast("bigint").alias("lines"))
+    per_policy = sums.join(_visible_orders(lines, pairs), "policy_id")
     out = users.join(per_policy, "policy_id", "left")
     zero = F.lit(0)
     return out.select(
@@ -136,7 +150,7 @@ def scope_join(spark: SparkSession, policies: DataFrame, lines: DataFrame) -> Da
 def scoped_daily_revenue(spark: SparkSession, policies: DataFrame, lines: DataFrame) -> DataFrame:
     """Per active user and ship day with visible lines: revenue, profit and lines."""
     dated = lines.withColumn("stat_date", F.to_date("ship_time"))
-    users, rows = _per_policy(spark, policies, dated, ["stat_date"], {
+    users, rows = _per_policy(policies, dated, ["stat_date"], {
         "revenue": F.sum("share_receivable"), "profit": F.sum("profit"), "lines": F.count(F.lit(1)),
     })
     per_policy = rows.groupBy("policy_id", "stat_date").agg(
@@ -146,7 +160,7 @@ def scoped_daily_revenue(spark: SparkSession, policies: DataFrame, lines: DataFr
 
 def scoped_top_products(spark: SparkSession, policies: DataFrame, lines: DataFrame, n: int = 10) -> DataFrame:
     """Per active user, the ``n`` products with most revenue among the visible lines."""
-    users, rows = _per_policy(spark, policies, lines, ["product_no"], {
+    users, rows = _per_policy(policies, lines, ["product_no"], {
         "revenue": F.sum("share_receivable"), "profit": F.sum("profit"), "product_name": F.max("product_name"),
     })
     per_policy = rows.groupBy("policy_id", "product_no").agg(

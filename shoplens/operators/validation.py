@@ -8,8 +8,8 @@ stage, no shuffle):
   exponent and '_' between digits; non-finite and out-of-range values are
   errors (value 0); rounded half away from zero to 2 places;
 * ship time: four layouts; unset or invalid -> 1970-01-01 with a warning;
-* required fields; profit from the parsed amounts; a stated profit more than
-  0.05 away from it gives a warning.
+* required fields; profit from the amounts as written, rounded only afterwards;
+  a stated profit (0 when blank or faulty) more than 0.05 away from it gives a warning.
 
 Messages list parse errors in column order, then required-field errors in
 column order, joined by '; '.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.decimals import classify, number_text, rounded
+from shoplens.functions.decimals import classify, exact, number_text, rounded
 from shoplens.functions.text import blank, clean_text
 from shoplens.functions.times import parse_ship_time
 from shoplens.schema import (
@@ -42,6 +42,7 @@ from shoplens.schema import (
 )
 
 ERROR_TEXT = {"not_number": MSG_NOT_NUMBER, "not_finite": MSG_NOT_FINITE, "out_of_range": MSG_OUT_OF_RANGE}
+PROFIT_TERMS = ("share_receivable", "cost", "freight", "aux_material", "share_cost")  # the first less the others
 VALIDATED_COLUMNS = ["batch_no", "row_no", *LANDING_FIELDS, "profit", "error_message", "warning_message"]
 
 
@@ -79,8 +80,12 @@ def validate(rows: DataFrame) -> DataFrame:
         *[rounded(F.col(f"_w_{f}"), F.col(f"_b_{f}"), F.col(f"_e_{f}"), DECIMAL_TYPES[f]).alias(f)
           for f in DECIMAL_FIELDS],
         F.coalesce(F.col("_time"), F.lit(DEFAULT_SHIP_TIME).cast("timestamp_ntz")).alias("ship_time"),
-    ).withColumn("profit", (F.col("share_receivable") - F.col("cost") - F.col("freight") - F.col("aux_material")
-                            - F.col("share_cost")).try_cast("decimal(12,2)"))
+    )
+    written = {f: exact(F.col(f"_w_{f}"), F.col(f"_b_{f}"), F.col(f"_e_{f}")) for f in (*PROFIT_TERMS, "excel_profit")}
+    profit = written[PROFIT_TERMS[0]]
+    for f in PROFIT_TERMS[1:]:
+        profit = profit - written[f]
+    s3 = s3.withColumn("_profit", profit)
     # 4. messages
     codes = F.create_map(*[x for k, v in ERROR_TEXT.items() for x in (F.lit(k), F.lit(v))])
     no_time = F.col("_time").isNull()
@@ -102,11 +107,10 @@ def validate(rows: DataFrame) -> DataFrame:
     tolerance = F.lit(PROFIT_TOLERANCE).cast("decimal(4,2)")
     warnings = [
         F.when(no_time, F.lit(WARN_NO_SHIP_TIME)),
-        F.when(~F.col("_b_excel_profit") & (F.abs(F.col("profit") - F.col("excel_profit")) > tolerance),
-               F.lit(WARN_PROFIT_MISMATCH)),
+        F.when(F.abs(F.col("_profit") - written["excel_profit"]) > tolerance, F.lit(WARN_PROFIT_MISMATCH)),
     ]
     return s3.select(
-        "batch_no", "row_no", *LANDING_FIELDS, "profit",
+        "batch_no", "row_no", *LANDING_FIELDS, F.col("_profit").try_cast("decimal(12,2)").alias("profit"),
         _join(errors).alias("error_message"), _join(warnings).alias("warning_message"),
     )
 

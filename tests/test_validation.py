@@ -92,11 +92,25 @@ def test_text_profit_and_order_of_messages(spark):
     assert r[2].error_message == "dept不能为空"
     assert r[3].warning_message == ""
     assert r[4].warning_message == "Excel利润与系统计算利润不一致"
-    assert r[5].error_message == "excel_profit不能为空" and r[5].warning_message == ""
+    assert r[5].error_message == "excel_profit不能为空" and r[5].warning_message == "Excel利润与系统计算利润不一致"
     assert r[6].error_message == "qty不是有效数字; customer_no不能为空"
     assert r[7].profit == Decimal("50.00")
 
 
+def test_profit_is_compared_and_rounded_last(spark):
+    r = run(spark, [
+        {"share_receivable": "100.004", "cost": "50.004", "excel_profit": "50"},
+        {"share_receivable": "100.044", "cost": "49.994", "excel_profit": "50"},
+        {"share_receivable": "100.045", "cost": "49.994", "excel_profit": "50"},
+        {"share_receivable": "50.03", "cost": "50", "excel_profit": ""},
+        {"excel_profit": "abc"},
+        {"share_receivable": "100.0149", "cost": "50.01", "excel_profit": "50"},
+    ])
+    assert [str(x.profit) for x in r] == ["50.00", "50.05", "50.05", "0.03", "50.00", "50.00"]
+    warned = "Excel利润与系统计算利润不一致"
+    assert [x.warning_message for x in r] == ["", "", warned, "", warned, ""]
+
+
 def test_headers_and_blank_rows(spark):
     files = spark.createDataFrame([
         ("F1", list(MANDATORY_HEADERS)),
