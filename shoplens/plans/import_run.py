@@ -6,21 +6,25 @@ One run handles any number of landed files as one job graph:
    folder of this run partitioned by ``batch_no`` — this cuts the lineage and
    makes the rest of the run restartable from durable files;
 2. per-batch counts and fingerprints (one shuffle on ``batch_no``), duplicates
-   against committed fingerprints and within the run, verdicts;
-3. clean batches whose number is not yet in the fact are appended to the fact,
-   partitioned by ship month; a batch already present is never appended again,
-   so a rerun changes nothing;
+   against the ledger of committed batches and within the run, verdicts; what
+   the run is going to do is written down before it changes anything;
+3. the lines of clean batches that the ledger does not know are written and
+   published together; a rerun finds them in the ledger and adds nothing, and
+   lines of a run that broke off before publishing are never read;
 4. the four aggregate tables are rebuilt for the touched months only;
-5. status events are appended; the run's staging rows are dropped.
+5. status events are appended, "committed" last; the run's staging rows are dropped.
+
+A file that arrives in an earlier run than its twin, but was uploaded later, gives way: the earlier upload takes its
+place in the same ledger entry.  So the order of arrival makes no difference.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import profit_formula
@@ -80,36 +84,32 @@ def committed_fingerprints(fact: DataFrame, landed_counts: DataFrame | None = No
         counts = fact.groupBy("batch_no").agg(F.count(F.lit(1)).alias("row_count"))
         candidates = counts.join(F.broadcast(sizes), "row_count").select("batch_no")
         lines = lines.join(broadcast_if_small(candidates), "batch_no", "left_semi")
-    return fingerprint.batch_fingerprints(lines)
-
-
-LANDED_SCHEMA = "batch_no string, fingerprint string, fail_rows bigint, uploaded_at timestamp_ntz"
+    return fingerprint.batch_fingerprints(lines).withColumn("commit_id", F.lit(""))
 
 
 def landed_batches(landing: Landing) -> DataFrame:
-    """``batch_no, fingerprint, fail_rows, uploaded_at`` of the landed batches with validated rows."""
-    return (landing.fingerprints.join(landing.summary.select("batch_no", F.col("failed_rows").alias("fail_rows")),
-                                      "batch_no")
-            .join(landing.files.select("batch_no", "uploaded_at"), "batch_no")
-            .select("batch_no", "fingerprint", F.col("fail_rows").cast("bigint").alias("fail_rows"), "uploaded_at"))
+    """The landed batches with validated rows: fingerprint, row counts, and who uploaded which file when."""
+    return (landing.fingerprints.join(landing.summary.select("batch_no", F.col("failed_rows").alias("fail_rows")), "batch_no")
+            .join(landing.files, "batch_no")
+            .select("batch_no", "fingerprint", "row_count", "fail_rows", "uploaded_at", "import_user", "file_name"))
 
 
-def judge(landing: Landing, committed_fps: DataFrame, history: DataFrame | None = None
-          ) -> tuple[DataFrame, DataFrame]:
+def judge(landing: Landing, committed: DataFrame, history: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(duplicates, verdicts)`` of the landed batches.
 
     ``history`` holds batches landed earlier by the same import (earlier
     micro-batches of a stream).  The landed batches and their history are
-    peers under the same-run rule; they are never compared as "committed"
-    with themselves, so a batch committed by this import does not turn its
-    own failing twin, or itself on a rerun, into a duplicate.
+    peers under the same-run rule; what this import committed itself
+    (``commit_id`` set) is never held against them, so a batch does not turn
+    its own failing twin, or itself on a rerun, into a duplicate.
+    ``duplicates`` includes batches of the history that have to give way.
     """
-    current = landed_batches(landing)
-    peers = current
+    peers = landed_batches(landing)
     if history is not None:
-        peers = current.unionByName(history.join(current.select("batch_no"), "batch_no", "left_anti"))
-    committed = committed_fps.join(peers.select("batch_no"), "batch_no", "left_anti")
-    dups = fingerprint.duplicate_batches(peers, committed).join(current.select("batch_no"), "batch_no", "left_semi")
+        peers = peers.unionByName(history.join(peers.select("batch_no"), "batch_no", "left_anti"))
+    own = peers.select("batch_no").withColumn("_own", F.lit(True))
+    others = committed.join(own, "batch_no", "left").where((F.col("commit_id") == "") | F.col("_own").isNull())
+    dups = fingerprint.duplicate_batches(peers, others)
     verdicts = fingerprint.batch_verdicts(landing.files, landing.header_missing, landing.summary, dups)
     return dups, verdicts
 
@@ -145,41 +145,32 @@ COMMITTED_SCHEMA = ", ".join(
     ["batch_no string"] + [f"{n} {t.simpleString()}" for n, t in FACT_COLUMNS if n in BUSINESS_FIELDS]
     + ["profit decimal(12,2)", "stat_month date"])
 
-EVENT_SCHEMA = ("batch_no string, status string, event_time timestamp_ntz, actor string, file_name string, "
-                "total_rows int, success_rows int, fail_rows int, duplicate_rows int, remark string")
 
+def lifecycle_events(plan: DataFrame, now: dt.datetime) -> DataFrame:
+    """Status events of a run: processing, validated|failed, then committing and committed.
 
-def lifecycle_events(files: DataFrame, verdicts: DataFrame, committed: DataFrame, now: dt.datetime) -> DataFrame:
-    """Status events of a run: processing, validated|failed, then committing and committed."""
-    v = verdicts.join(files.select("batch_no", "import_user", "file_name"), "batch_no").join(
-        committed.select("batch_no").withColumn("_committed", F.lit(True)), "batch_no", "left")
-    counts = [F.col("total_rows").cast("int").alias("total_rows"),
-              (F.col("total_rows") - F.col("fail_rows")).cast("int").alias("success_rows"),
-              F.col("fail_rows").cast("int").alias("fail_rows"),
-              F.col("duplicate_rows").cast("int").alias("duplicate_rows")]
-    nulls = [F.lit(None).cast("int").alias(c) for c in ("total_rows", "success_rows", "fail_rows", "duplicate_rows")]
+    ``plan`` has the batches with their verdicts.  Batches whose last status is final already get no event, except those
+    that give way to an earlier upload.
+    """
+    none, zero = F.lit(None).cast("int"), F.lit(0)
+    counts = [F.col(c).cast("int") for c in ("total_rows", "success_rows", "fail_rows", "duplicate_rows")]
     remark = F.concat(F.lit("共 "), F.col("total_rows").cast("string"), F.lit(" 行，异常 "),
                       F.col("fail_rows").cast("string"), F.lit(" 行"))
-
-    def event(status, seconds, cnt, text, cond=None):
-        rows = v if cond is None else v.where(cond)
-        return rows.select("batch_no", F.lit(status).alias("status"),
-                           ntz(now + dt.timedelta(seconds=seconds)).alias("event_time"),
-                           F.col("import_user").alias("actor"), "file_name", *cnt, text.alias("remark"))
-
-    done = F.coalesce(F.col("_committed"), F.lit(False))
-    parts = [
-        event("processing", 0, nulls, F.lit("")),
-        event("validated", 1, counts, remark, F.col("status") == "validated"),
-        event("failed", 1, counts, F.concat(remark, F.lit(" ("), F.col("reason"), F.lit(")")),
-              F.col("status") == "failed"),
-        event("committing", 2, nulls, F.lit(""), done),
-        event("committed", 3, counts, F.lit("已入库"), done),
+    passed, failed = F.col("status") == "validated", F.col("status") == "failed"
+    steps = [  # status, second of the run, counts, remark, batches
+        ("processing", 0, [zero] * 4, F.lit(""), ~F.col("gives_way")),
+        ("validated", 1, counts, remark, passed),
+        ("failed", 1, counts, F.concat(remark, F.lit(" ("), F.col("reason"), F.lit(")")), failed),
+        ("committing", 2, [none] * 4, F.lit(""), passed),
+        ("committed", 3, counts, F.lit("已入库"), passed),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    events = F.array_compact(F.array(*[F.when(cond, F.struct(
+        F.lit(status).alias("status"), ntz(now + dt.timedelta(seconds=second)).alias("event_time"),
+        F.col("import_user").alias("actor"), F.col("file_name").alias("file_name"),
+        *[v.alias(c) for v, c in zip(values, ("total_rows", "success_rows", "fail_rows", "duplicate_rows"))],
+        text.alias("remark"))) for status, second, values, text, cond in steps]))
+    return (plan.where("open").withColumn("success_rows", F.col("total_rows") - F.col("fail_rows"))
+            .select("batch_no", F.explode(events).alias("e")).select("batch_no", "e.*"))
 
 
 def _drop_own_folder(spark: SparkSession, path: str) -> None:
@@ -189,66 +180,85 @@ def _drop_own_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def _plan(wh: Warehouse, landing: Landing, history: DataFrame | None) -> DataFrame:
+    """What a run does with each landed batch, and with earlier ones that give way to an earlier upload.
+
+    ``publish``: its lines are to be committed; ``withdraw``: its lines are to disappear; ``open``: its last status is not
+    final yet, be it new or left behind by a run that broke off.
+    """
+    ledger = wh.ledger()
+    dups, verdicts = judge(landing, ledger, history)
+    columns = ["batch_no", "status", "reason", "total_rows", "fail_rows", "warn_rows", "duplicate_rows"]
+    plan = verdicts.select(*columns, F.lit(False).alias("gives_way")).join(
+        landing.files.select("batch_no", "import_user", "file_name"), "batch_no").join(
+        landing.fingerprints.select("batch_no", "row_count", "fingerprint"), "batch_no", "left")
+    if history is not None:
+        earlier = history.join(dups.select("batch_no"), "batch_no", "left_semi").join(landing.files.select("batch_no"), "batch_no", "left_anti")
+        rows = F.col("row_count")
+        plan = plan.unionByName(earlier.select(
+            "batch_no", F.lit("failed").alias("status"), F.lit("duplicate").alias("reason"), rows.alias("total_rows"), "fail_rows",
+            F.lit(0).cast("bigint").alias("warn_rows"), rows.alias("duplicate_rows"), F.lit(True).alias("gives_way"), "import_user", "file_name",
+            "row_count", "fingerprint"))
+    state = batches.batch_state(wh.events()).select("batch_no", F.col("status").alias("_last"))
+    known = plan.join(ledger.select("batch_no", "commit_id"), "batch_no", "left").join(state, "batch_no", "left")
+    final = F.coalesce(F.col("_last") == "failed", F.lit(False)) | (F.coalesce(F.col("_last") == "committed", F.lit(False)) & ~F.col("gives_way"))
+    return known.select(
+        *plan.columns, ((F.col("status") == "validated") & F.col("commit_id").isNull()).alias("publish"),
+        (F.col("gives_way") & (F.coalesce("commit_id", F.lit("")) != "")).alias("withdraw"), (~final).alias("open"))
+
+
 def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataFrame,
                now: dt.datetime | None = None, keep_staging: bool = False,
                history: DataFrame | None = None, run_name: str | None = None) -> DataFrame:
     """Run a whole import over the landed ``files``/``rows`` into warehouse ``wh``.
 
     Returns one row per landed file: batch_no, status ('committed' or
-    'failed'), total_rows, fail_rows, duplicate_rows, committed_rows.
+    'failed'), total_rows, fail_rows, duplicate_rows, committed_rows; and one
+    for each batch of ``history`` that gives way to an earlier upload.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
-    run_name = run_name or f"run-{now:%Y%m%d%H%M%S}-{os.getpid()}"
-    staging = wh.path(f"staging/{run_name}")
+    run_name = run_name or f"run-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
+    staging, decisions = wh.path(f"staging/{run_name}"), wh.path(f"decisions/{run_name}")
     landing = check_landing(files, rows, staging)
-
-    committed_fps = committed_fingerprints(wh.fact(), landing.fingerprints)
-    dups, verdicts = judge(landing, committed_fps, history)
-    verdicts = verdicts.cache()
-
-    present = wh.committed_batch_nos()
-    validated_batches = verdicts.where(F.col("status") == "validated").select("batch_no")
-    to_commit = validated_batches.join(present, "batch_no", "left_anti").cache()
-    # Only batches not already in a final state get events, so a rerun appends nothing. A run that stopped between the
-    # append and its end left batches in the fact that are not marked as committed; their months are refreshed now.
-    state = batches.batch_state(wh.events())
-    final = state.where(F.col("status").isin("committed", "failed")).select("batch_no")
-    unfinished = validated_batches.join(final, "batch_no", "left_anti").union(to_commit).distinct().cache()
-    events = lifecycle_events(files, verdicts, unfinished, now).join(final, "batch_no", "left_anti").cache()
-    events.count()  # before the log grows
-
-    def commit() -> None:
-        """The steps of a commit in their order; "committed" is logged when everything else is done."""
-        wh.append_events(events.where("status <> 'committed'"))
-        if not to_commit.isEmpty():
-            wh.append_lines(assign_line_ids(commit_rows(landing.validated, to_commit), wh.fact(), now))
-        touched = commit_rows(landing.validated, unfinished).select("stat_month").distinct()
-        wh.refresh([r[0] for r in touched.collect()])  # touched months: few
-        wh.append_events(events.where("status = 'committed'"))
-
-    def log_landed() -> None:
-        wh.append_landed(landed_batches(landing).join(wh.landed_batch_nos(), "batch_no", "left_anti"))
+    # Written down, since it depends on tables that the run is about to change.
+    _plan(wh, landing, history).coalesce(1).write.mode("overwrite").parquet(decisions)
+    plan = spark.read.parquet(decisions)
+
+    events = lifecycle_events(plan, now)
+    logged = wh.own_events()
+    if logged is not None:  # by a run that broke off
+        events = events.join(logged.select("batch_no", "status"), ["batch_no", "status"], "left_anti")
+    wh.append_events(events.where("status <> 'committed'"))
+
+    changes = plan.where("publish OR withdraw")
+    if not changes.isEmpty():
+        commit = wh.append_lines(assign_line_ids(commit_rows(landing.validated, plan.where("publish")), wh.fact(), now))
+        wh.publish(changes.select("batch_no", F.when(F.col("publish"), F.lit(commit)).alias("commit_id"), "row_count", "fingerprint"))
+    # A batch that gives way has the same rows, and so the same months, as the one that takes its place.
+    committed = plan.where("status = 'validated' AND (publish OR open)")
+    touched = commit_rows(landing.validated, committed).select("stat_month").distinct()
+    wh.refresh([r[0] for r in touched.collect()])  # touched months: few
+    wh.append_events(lifecycle_events(plan, now).where("status = 'committed'"))
+    wh.append_landed(landed_batches(landing))
 
     # Every validated batch is committed now or was before (a rerun), so "validated" means committed.
-    done = F.col("status") == "validated"
-    out = verdicts.select(
-        "batch_no", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"),
+    done, report = F.col("status") == "validated", wh.path(f"runs/run={run_name}")
+    plan.select(
+        "batch_no", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"), "reason",
         "total_rows", "fail_rows", "duplicate_rows",
         F.when(done, F.col("total_rows")).otherwise(F.lit(0).cast("bigint")).alias("committed_rows"),
-    )
-    report = wh.path(f"runs/run={run_name}")
-
-    def write_report() -> None:
-        out.write.mode("overwrite").parquet(report)
-
-    commit()
-    log_landed()
-    write_report()
+    ).write.mode("overwrite").parquet(report)
     if not keep_staging:
         _drop_own_folder(spark, staging)
-    verdicts.unpersist()
-    to_commit.unpersist()
-    unfinished.unpersist()
-    events.unpersist()
     return spark.read.parquet(report).select("batch_no", "status", "total_rows", "fail_rows", "duplicate_rows",
                                              "committed_rows")
+
+
+def run_events(wh: Warehouse) -> DataFrame:
+    """The status events that imports appended to ``wh``, numbered per batch in the order of the lifecycle."""
+    events = wh.own_events()
+    if events is None:
+        events = wh.events().limit(0)
+    order = Window.partitionBy("batch_no").orderBy("event_time", batches.status_rank())
+    return events.select("batch_no", F.row_number().over(order).alias("position"), "status", "event_time", "actor", "file_name",
+                         "total_rows", "fail_rows", "duplicate_rows")

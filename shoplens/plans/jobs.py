@@ -372,7 +372,7 @@ def staging_preview(spark: SparkSession, base: str) -> DataFrame:
 
 def batch_fingerprint(spark: SparkSession, base: str) -> DataFrame:
     landed = _landing(spark, base, reuse=False).fingerprints.withColumn("source", F.lit("landing"))
-    committed = import_run.committed_fingerprints(order_lines(spark, base)).withColumn("source", F.lit("committed"))
+    committed = import_run.committed_fingerprints(order_lines(spark, base)).drop("commit_id").withColumn("source", F.lit("committed"))
     return landed.unionByName(committed).select("batch_no", "source", "row_count", "fingerprint")
 
 
@@ -384,7 +384,7 @@ def _judged(spark: SparkSession, base: str) -> tuple[import_run.Landing, DataFra
 
 
 def duplicate_batches(spark: SparkSession, base: str) -> DataFrame:
-    return _judged(spark, base)[1]
+    return _judged(spark, base)[1].select("batch_no", "duplicate_of", "reason")
 
 
 def batch_verdicts(spark: SparkSession, base: str) -> DataFrame:
@@ -424,6 +424,11 @@ def import_landing_batches(spark: SparkSession, base: str) -> DataFrame:
     return _import(spark, base, "import")[1]
 
 
+def import_run_events(spark: SparkSession, base: str) -> DataFrame:
+    """The status events that the import appends, in the order of each batch's lifecycle."""
+    return import_run.run_events(_import(spark, base, "events")[0])
+
+
 def commit_validated_batches(spark: SparkSession, base: str) -> DataFrame:
     """Lines the import appended to the fact (typed values, recomputed profit, ship month)."""
     wh, _ = _import(spark, base, "commit")

@@ -6,8 +6,12 @@ manifests names files whose rows are complete.  Each micro-batch runs the
 whole import (``run_import``) for the files it names, with the files landed by
 earlier micro-batches as same-run peers.  Progress is checkpointed by
 Structured Streaming; a replayed micro-batch re-imports the same files, which
-changes nothing because batches already in the fact are never appended again
-and each micro-batch writes its run report under its own epoch name.
+changes nothing because the ledger of the warehouse knows them, and each
+micro-batch writes its run report under its own epoch name.
+
+Files may arrive in any order: where a file uploaded earlier repeats a batch
+that is committed already, it takes that batch's place.  Rows are best kept in
+one folder per ``batch_no``; a micro-batch then reads those of its own files only.
 """
 
 from __future__ import annotations
@@ -19,9 +23,11 @@ from pyspark.sql import functions as F
 
 from shoplens.plans.import_run import run_import
 from shoplens.plans.warehouse import Warehouse
+from shoplens.schema import LANDING_FIELDS
 
 MANIFEST_SCHEMA = ("batch_no string, file_name string, import_user string, uploaded_at timestamp_ntz, "
                    "headers array<string>")
+ROWS_SCHEMA = "batch_no string, row_no int, " + ", ".join(f"{f} string" for f in LANDING_FIELDS)
 
 
 def import_stream(spark: SparkSession, manifests: str, rows_path: str, wh: Warehouse, checkpoint: str,
@@ -36,8 +42,8 @@ def import_stream(spark: SparkSession, manifests: str, rows_path: str, wh: Wareh
         files = files.dropDuplicates(["batch_no"])
         if files.isEmpty():
             return
-        names = files.select("batch_no")
-        rows = spark.read.parquet(rows_path).join(names, "batch_no", "left_semi")
+        names = [r[0] for r in files.select("batch_no").collect()]  # the files of one micro-batch
+        rows = spark.read.schema(ROWS_SCHEMA).parquet(rows_path).where(F.col("batch_no").isin(names))
         history = wh.landed()
         stamp = (now or dt.datetime.now().replace(microsecond=0)) + dt.timedelta(minutes=epoch)
         run_import(spark, wh, files, rows, now=stamp, history=history, run_name=f"epoch-{epoch:06d}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates
-from shoplens.plans.import_run import run_import
+from shoplens.plans.import_run import run_events, run_import
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import table_path
@@ -116,3 +116,64 @@ def test_file_without_valid_rows_and_batch_numbers_of_digits(spark):
     assert {r.batch_no for r in fresh.appended_lines().select("batch_no").collect()} == {"0012345"}
     none = _warehouse(spark, base, "test-no-rows")
     assert [r.status for r in run_import(spark, none, one, own.limit(0), now=NOW).collect()] == ["failed"]
+
+
+def _run(spark, wh, files, rows, names, minutes, history=None):
+    own = F.col("batch_no").isin(names)
+    return run_import(spark, wh, files.where(own), rows.where(own), now=NOW + dt.timedelta(minutes=minutes), history=history)
+
+
+def test_order_of_arrival_and_a_break_before_publishing(spark, monkeypatch):
+    """A copy uploaded earlier takes the place of a committed batch, even if the run breaks off half-way."""
+    base = os.path.join(data_root(), "sf0.001")
+    files, rows = _tables(spark, base)
+    wh = Warehouse(spark, new_work_dir(spark, "test-order"), base_fact=table_path(base, "order_lines"),
+                   base_events=table_path(base, "batch_events"))
+    batch = run_import(spark, wh, files, rows, now=NOW).where("status = 'committed'").first().batch_no
+    renamed = [files.where(F.col("batch_no") == batch).withColumns({"batch_no": F.lit(n), "uploaded_at": F.lit(t).cast("timestamp_ntz")})
+               for n, t in (("early", "2020-01-01 00:00:00"), ("late", "2020-01-02 00:00:00"))]
+    files, own = renamed[0].union(renamed[1]), rows.where(F.col("batch_no") == batch)
+    rows = own.withColumn("batch_no", F.lit("early")).union(own.withColumn("batch_no", F.lit("late")))
+
+    wh = Warehouse(spark, new_work_dir(spark, "test-order"), base_fact=table_path(base, "order_lines"),
+                   base_events=table_path(base, "batch_events"))
+    wh.backfill()
+    _run(spark, wh, files, rows, ["late"], 0)
+    lines = wh.appended_lines().count()
+    assert lines > 0 and {r.batch_no for r in wh.appended_lines().collect()} == {"late"}
+
+    def stop(entries):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(wh, "publish", stop)
+        with pytest.raises(InterruptedError):
+            _run(spark, wh, files, rows, ["early"], 1, wh.landed())
+    assert {r.batch_no for r in wh.appended_lines().collect()} == {"late"} and wh.stored_lines().count() == 2 * lines
+    found = {r.batch_no: r for r in _run(spark, wh, files, rows, ["early"], 2, wh.landed()).collect()}
+    assert found["early"].status == "committed" and found["late"].status == "failed" and found["late"].duplicate_rows == lines
+    assert [r.batch_no for r in wh.appended_lines().collect()] == ["early"] * lines
+    assert wh.compare_aggregates().where("stale").isEmpty()
+    log = [(r.batch_no, r.status) for r in run_events(wh).orderBy("batch_no", "position").collect()]
+    assert log == [("early", s) for s in ("processing", "validated", "committing", "committed")] + [
+        ("late", s) for s in ("processing", "validated", "committing", "committed", "failed")]
+
+
+def test_stale_and_emptied_months_are_repaired(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    lines = spark.read.parquet(table_path(base, "order_lines"))
+    months = aggregates.with_stat_month(lines)
+    first, last = months.agg(F.min("stat_month"), F.max("stat_month")).first()
+    root = new_work_dir(spark, "test-repair")
+    Warehouse(spark, root, base_fact=table_path(base, "order_lines")).backfill()
+    changed = months.where(F.col("stat_month") != F.lit(last)).withColumn(
+        "profit", F.when(F.col("stat_month") == F.lit(first), F.col("profit") + 1).otherwise(F.col("profit")).cast("decimal(12,2)"))
+    path = new_work_dir(spark, "test-repair-lines")
+    changed.drop("stat_month").write.parquet(path)
+    wh = Warehouse(spark, root, base_fact=path)
+    before = {r.stat_month: r.refreshed_at for r in wh.aggregate("dashboard_monthly").collect()}
+    found = wh.repair().collect()
+    assert {r.stat_month for r in found if r.stale} == {r.stat_month for r in found if r.rebuilt} == {first, last}
+    assert not wh.repair().where("stale OR rebuilt").count()
+    after = {r.stat_month: r.refreshed_at for r in wh.aggregate("dashboard_monthly").collect()}
+    assert set(after) == set(before) - {last} and {m for m in after if after[m] != before[m]} == {first}
