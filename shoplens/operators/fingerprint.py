@@ -94,3 +94,12 @@ def batch_verdicts(files: DataFrame, header_missing: DataFrame, summary: DataFra
         F.when(reason == "", F.lit("validated")).otherwise(F.lit("failed")).alias("status"),
         reason.alias("reason"),
     )
+
+
+def audit(ledger: DataFrame, lines: DataFrame) -> DataFrame:
+    """Batches of the ledger against their lines: 'missing', other 'rows' or 'values' than committed, or 'ok'."""
+    now = batch_fingerprints(lines).select("batch_no", F.col("row_count").alias("fact_rows"), F.col("fingerprint").alias("_now"))
+    finding = (F.when(F.col("fact_rows") == 0, "missing").when(F.col("fact_rows") != F.col("ledger_rows"), "rows")
+               .when(F.col("fingerprint") != F.col("_now"), "values").otherwise("ok"))
+    return ledger.select("batch_no", F.col("row_count").alias("ledger_rows"), "fingerprint").join(now, "batch_no", "left").na.fill(
+        0, ["fact_rows"]).select("batch_no", "ledger_rows", "fact_rows", finding.alias("finding"))

@@ -267,3 +267,23 @@ def scoped(lines: DataFrame, policies: DataFrame, user_id: int, requested: dict
         if value:
             out = out.where(F.col(col) == F.lit(value))
     return out
+
+
+def access_review(users: DataFrame, links: DataFrame, roles: DataFrame, scopes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Accounts, roles and scope values to clean up: those that grant nothing, or grant it to nobody who works here."""
+
+    def finding(name: str, rows: DataFrame, subject: str, label: str, detail: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("finding"), F.col(subject).alias("subject_id"), F.col(label).alias("subject"),
+                           detail.alias("detail"))
+
+    held = links.select("user_id", "role_id").distinct().join(users.select("user_id", "username", "is_active"), "user_id")
+    in_use = held.where("is_active").select("role_id")
+    values = lines.select(*CELL).distinct().select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("scope_type"), F.col(SCOPE_COLUMNS[t]).alias("scope_value")) for t in SCOPE_TYPES])).alias("v")).select("v.*")
+    dead = (scopes.where(F.col("scope_type").isin(SCOPE_TYPES) & (F.col("scope_value") != "*")).select("role_id", "scope_type", "scope_value").distinct()
+            .join(roles.select("role_id", "role_code"), "role_id").join(values.distinct(), ["scope_type", "scope_value"], "left_anti"))
+    none = F.lit("")
+    return (finding("inactive_with_role", held.where("NOT is_active").join(roles, "role_id"), "user_id", "username", F.col("role_code"))
+            .union(finding("sees_nothing", resolve_policies(users, links, roles, scopes).where("sees_nothing"), "user_id", "username", none))
+            .union(finding("unused_role", roles.join(in_use, "role_id", "left_anti"), "role_id", "role_code", none))
+            .union(finding("dead_scope", dead, "role_id", "role_code", F.concat("scope_type", F.lit(":"), "scope_value"))))

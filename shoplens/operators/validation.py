@@ -124,6 +124,12 @@ def validation_summary(validated: DataFrame) -> DataFrame:
         F.count_if(~err & ~warn).cast("bigint").alias("clean_rows"))
 
 
+def error_rows(validated: DataFrame) -> DataFrame:
+    """Per batch with errors: the first and the last row of the sheet that has one."""
+    return validated.where("error_message <> ''").groupBy("batch_no").agg(
+        F.min("row_no").alias("first_error_row"), F.max("row_no").alias("last_error_row"))
+
+
 def validation_rule_counts(validated: DataFrame) -> DataFrame:
     """Per batch, message kind and message text: rows carrying it (once per row and message)."""
     msgs = validated.select("batch_no", "row_no", F.inline(F.array(

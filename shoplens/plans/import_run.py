@@ -27,14 +27,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.numbers import profit_formula
+from shoplens.functions.numbers import dsum, profit_formula
 from shoplens.functions.times import month_start, ntz
 from shoplens.operators import batches, fingerprint, validation
 from shoplens.operators.joins import broadcast_if_small, spread
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import shared_dir
 from shoplens.schema import BUSINESS_FIELDS, FACT_COLUMNS
-from shoplens.sources.landing import header_findings, landed_rows
+from shoplens.sources.landing import header_findings, landed_rows, read_landing_csv
 
 
 @dataclass
@@ -191,14 +191,15 @@ def _plan(wh: Warehouse, landing: Landing, history: DataFrame | None) -> DataFra
     columns = ["batch_no", "status", "reason", "total_rows", "fail_rows", "warn_rows", "duplicate_rows"]
     plan = verdicts.select(*columns, F.lit(False).alias("gives_way")).join(
         landing.files.select("batch_no", "import_user", "file_name"), "batch_no").join(
-        landing.fingerprints.select("batch_no", "row_count", "fingerprint"), "batch_no", "left")
+        landing.fingerprints.select("batch_no", "row_count", "fingerprint"), "batch_no", "left").join(
+        validation.error_rows(landing.validated), "batch_no", "left")
     if history is not None:
         earlier = history.join(dups.select("batch_no"), "batch_no", "left_semi").join(landing.files.select("batch_no"), "batch_no", "left_anti")
         rows = F.col("row_count")
         plan = plan.unionByName(earlier.select(
             "batch_no", F.lit("failed").alias("status"), F.lit("duplicate").alias("reason"), rows.alias("total_rows"), "fail_rows",
             F.lit(0).cast("bigint").alias("warn_rows"), rows.alias("duplicate_rows"), F.lit(True).alias("gives_way"), "import_user", "file_name",
-            "row_count", "fingerprint"))
+            "row_count", "fingerprint"), allowMissingColumns=True)
     state = batches.batch_state(wh.events()).select("batch_no", F.col("status").alias("_last"))
     known = plan.join(ledger.select("batch_no", "commit_id"), "batch_no", "left").join(state, "batch_no", "left")
     final = F.coalesce(F.col("_last") == "failed", F.lit(False)) | (F.coalesce(F.col("_last") == "committed", F.lit(False)) & ~F.col("gives_way"))
@@ -212,9 +213,9 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
                history: DataFrame | None = None, run_name: str | None = None) -> DataFrame:
     """Run a whole import over the landed ``files``/``rows`` into warehouse ``wh``.
 
-    Returns one row per landed file: batch_no, status ('committed' or
-    'failed'), total_rows, fail_rows, duplicate_rows, committed_rows; and one
-    for each batch of ``history`` that gives way to an earlier upload.
+    Returns one row per landed file: status ('committed' or 'failed'), the
+    reason of a failure, row counts, and where in the sheet the errors lie; and
+    one for each batch of ``history`` that gives way to an earlier upload.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     run_name = run_name or f"run-{now:%Y%m%d%H%M%S}-{uuid.uuid4().hex[:12]}"
@@ -244,14 +245,40 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     # Every validated batch is committed now or was before (a rerun), so "validated" means committed.
     done, report = F.col("status") == "validated", wh.path(f"runs/run={run_name}")
     plan.select(
-        "batch_no", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"), "reason",
+        "batch_no", "file_name", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"), "reason",
         "total_rows", "fail_rows", "duplicate_rows",
         F.when(done, F.col("total_rows")).otherwise(F.lit(0).cast("bigint")).alias("committed_rows"),
+        "first_error_row", "last_error_row",
     ).write.mode("overwrite").parquet(report)
     if not keep_staging:
         _drop_own_folder(spark, staging)
-    return spark.read.parquet(report).select("batch_no", "status", "total_rows", "fail_rows", "duplicate_rows",
-                                             "committed_rows")
+    return spark.read.parquet(report)
+
+
+def import_csv(spark: SparkSession, wh: Warehouse, folder: str, now: dt.datetime | None = None) -> DataFrame:
+    """Import all CSV sheets of a folder (see ``read_landing_csv``); the result is that of ``run_import``."""
+    files, rows = read_landing_csv(spark, folder)
+    path = wh.path(f"uploads/{uuid.uuid4().hex}")
+    files.write.parquet(path)  # small, and asked for at many points of a run
+    return run_import(spark, wh, spark.read.parquet(path), rows, now=now)
+
+
+def finish_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """Complete a run that broke off while committing.
+
+    Returns the batches that it was committing, with the lines stored of each before and after, and their sums.
+    """
+    state = batches.batch_state(wh.own_events()).where("status = 'committing'").select("batch_no")
+    stored, before = wh.stored_lines(), wh.path(f"resumed/{uuid.uuid4().hex}")
+    lines = wh.fact().select("batch_no") if stored is None else wh.fact().select("batch_no").union(
+        stored.join(wh.ledger().select("batch_no"), "batch_no", "left_anti").select("batch_no"))
+    counts = lines.join(state, "batch_no", "left_semi").groupBy("batch_no").agg(F.count("*").alias("lines_before"))
+    state.join(counts, "batch_no", "left").na.fill(0).write.parquet(before)  # the run changes what this reads
+    run_import(spark, wh, files, rows, now)
+    broken = spark.read.parquet(before)
+    after = wh.fact().join(broken, "batch_no", "left_semi").groupBy("batch_no").agg(
+        F.count("*").alias("lines_after"), dsum("share_receivable").alias("revenue_after"), dsum("profit").alias("profit_after"))
+    return broken.join(after, "batch_no", "left").na.fill(0)
 
 
 def run_events(wh: Warehouse) -> DataFrame:

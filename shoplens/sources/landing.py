@@ -8,11 +8,12 @@ mandatory header is rejected as a whole; blank sheet lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens.functions.text import blank, strip_ws
-from shoplens.schema import LANDING_FIELDS, MANDATORY_HEADERS
+from shoplens.schema import HEADER_FIELDS, LANDING_FIELDS, MANDATORY_HEADERS
 
 
 def header_findings(files: DataFrame) -> DataFrame:
@@ -41,62 +42,68 @@ def landed_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.where(non_blank()).join(ok, "batch_no", "left_semi")
 
 
-def read_landing_csv(spark, folder: str, pattern: str = "*.csv", import_user: str = "") -> tuple[DataFrame, DataFrame]:
+def csv_records(text: DataFrame, file: list[str]) -> DataFrame:
+    """The records of CSV files, numbered from 1 in file order, blank ones included.
+
+    ``text`` has the lines (``value``) of each file (known by the columns ``file``), the ``block`` they were read from and an
+    ``at`` that grows within it.  A line belongs to the record before it if that has an open quote.  Whether a quote is open
+    is first summed up within each block and then over the few blocks of a file, so large files are read by many tasks.
+    """
+    key = [*file, "block"]
+    odd = ((F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2).cast("long")
+    before = Window.partitionBy(*key).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    lines = text.withColumn("odd", odd).withColumn("open", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+    earlier = Window.partitionBy(*file).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*key).agg(
+        (F.sum("odd") % 2).alias("odd"), F.count_if(F.col("open") == 0).alias("closed"), F.count_if(F.col("open") == 1).alias("opened"))
+    blocks = blocks.withColumn("turn", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    starts = F.when(F.col("turn") == 0, F.col("closed")).otherwise(F.col("opened"))
+    blocks = blocks.select(*key, "turn", F.coalesce(F.sum(starts).over(earlier), F.lit(0)).alias("first"))
+    begins = (F.col("open") == F.col("turn")).cast("long")
+    up_to = Window.partitionBy(*key).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    placed = lines.join(blocks, key).withColumn("record", F.col("first") + F.sum(begins).over(up_to))
+    parts = F.transform(F.sort_array(F.collect_list(F.struct("block", "at", "value"))), lambda p: p["value"])
+    joined = placed.groupBy(*file, "record").agg(F.array_join(parts, "\n").alias("value"))
+    ends = F.when(F.endswith("value", F.lit("\r")), F.substring("value", F.lit(1), F.length("value") - 1)).otherwise(F.col("value"))
+    return joined.withColumn("value", ends)
+
+
+FILE_COLUMNS = ["batch_no", "file_name", "import_user", "uploaded_at"]
+
+
+def read_landing_csv(spark: SparkSession, folder: str, import_user: str = "") -> tuple[DataFrame, DataFrame]:
     """Read landed CSV sheets (UTF-8, header line first) into ``(landing_files, landing_rows)``.
 
-    Every file is one batch, named after the file without its extension.
-    Columns are matched by header name in any order; unknown headers are
-    ignored and absent ones stay null.  Files are grouped by their header
-    line, and each group is read with one positional schema, so a file is
-    never read with another file's column order.  Rows are numbered from 2
-    (the header is row 1) in file order.
+    Every file is one batch.  Files lie either right in ``folder``, named after their batch, or in folders that say what is
+    known of them: ``batch_no=…/file_name=…/import_user=…/uploaded_at=…/``, each part optional but the first.
+
+    Columns are matched by header name in any order; unknown headers are ignored and absent ones stay null.  Cells are
+    taken as they are, with quotes, commas, line breaks and outer spaces.  ``row_no`` is the number of the record in its
+    file, where the header is record 1 and blank records count.
     """
-    import os
-
-    from pyspark.sql import Window
-    from pyspark.sql import types as T
-
-    from shoplens.schema import HEADER_FIELDS
-
-    path = os.path.join(folder, pattern)
-    text = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("pos"), "value")
-    firsts = text.groupBy("path", "file_name", "modified").agg(F.min_by("value", "pos").alias("header_line"))
-    files = firsts.select(
-        "path",
-        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("batch_no"), "file_name",
-        F.lit(import_user).alias("import_user"),
-        F.col("modified").cast("timestamp_ntz").alias("uploaded_at"),
-        F.transform(F.split(F.regexp_replace("header_line", "^﻿", ""), ","),
-                    lambda h: strip_ws(F.regexp_replace(h, '^"|"$', ""))).alias("headers"),
-    )
-    # One distinct header line per layout of the sheet; there are few, so their list comes to the driver.
-    by_header = [(r.headers, [p.path for p in r.paths]) for r in
-                 files.groupBy("headers").agg(F.collect_list(F.struct("path")).alias("paths")).collect()]
-    names = dict(HEADER_FIELDS)
-    parts = []
-    for headers, paths in by_header:
-        cols = [names.get(h, f"_ignored_{i}") for i, h in enumerate(headers)]
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
-        df = (spark.read.option("header", True).option("enforceSchema", True).option("multiLine", True)
-              .option("quote", "\"").option("escape", "\"")
-              .schema(schema).csv(paths))
-        df = df.select(*[F.col(c) for c in cols if not c.startswith("_ignored_")],
-                       F.col("_metadata.file_path").alias("path"),
-                       F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_pos"))
-        parts.append(df)
-    if not parts:
-        empty = spark.createDataFrame([], "batch_no string, row_no int, " + ", ".join(
-            f"{f} string" for f in LANDING_FIELDS))
-        return files.drop("path"), empty
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p, allowMissingColumns=True)
-    for f in LANDING_FIELDS:
-        if f not in rows.columns:
-            rows = rows.withColumn(f, F.lit(None).cast("string"))
-    numbered = rows.join(files.select("path", "batch_no"), "path").withColumn(
-        "row_no", (F.row_number().over(Window.partitionBy("path").orderBy("_pos")) + 1).cast("int"))
-    return files.drop("path"), numbered.select("batch_no", "row_no", *LANDING_FIELDS)
+    found = spark.read.text(folder)
+    known = [c for c in found.columns if c != "value"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ["value", *known]])  # a batch number is no integer
+    text = spark.read.schema(schema).option("lineSep", "\n").text(folder)
+    name = F.url_decode(F.replace(F.element_at(F.split("_metadata.file_path", "/"), -1), F.lit("+"), F.lit("%2B")))
+    described = {
+        "batch_no": F.regexp_replace(name, r"\.[^.]*$", ""), "file_name": name, "import_user": F.lit(import_user),
+        "uploaded_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz")}
+    described |= {c: F.coalesce(c, F.lit("")) for c in FILE_COLUMNS if c in known}
+    records = csv_records(text.select(
+        *[described[c].cast("string").alias(c) for c in FILE_COLUMNS], F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value"), FILE_COLUMNS)
+
+    heads = records.where("record = 1").select(*FILE_COLUMNS, F.ltrim("value", F.lit("\ufeff")).alias("value"))
+    widest = heads.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0]
+    columns = [f"c{i}" for i in range((widest or 0) + 1)]
+    parsed = F.from_csv("value", ", ".join(f"{c} string" for c in columns), {"quote": '"', "escape": '"'})
+    cells = F.array(*[F.col("cells")[c] for c in columns])
+
+    headers = F.transform(cells, lambda h: strip_ws(F.coalesce(h, F.lit(""))))
+    files = heads.withColumn("cells", parsed).select(
+        "batch_no", "file_name", "import_user", F.col("uploaded_at").cast("timestamp_ntz").alias("uploaded_at"), headers.alias("headers"))
+    rows = records.where("record > 1").withColumn("cells", parsed).select("batch_no", "record", cells.alias("cells"))
+    field = {f: F.get("cells", F.array_position("headers", F.lit(h)).cast("int") - 1).alias(f) for h, f in HEADER_FIELDS}
+    return files, rows.join(files.select("batch_no", "headers"), "batch_no").select(
+        "batch_no", F.col("record").cast("int").alias("row_no"), *[field[f] for f in LANDING_FIELDS])

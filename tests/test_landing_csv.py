@@ -40,3 +40,30 @@ def test_round_trip(spark):
     assert all(x[6] is None for x in out if x[0] == "B3")
     assert len(out) == 10
     assert set(MANDATORY_HEADERS) <= set(got["B2"].headers)
+
+
+def test_quoted_line_breaks_and_blank_records(spark):
+    """Records keep their numbers, also where a block of a file begins within a quoted cell."""
+    folder = tempfile.mkdtemp(prefix="landing-csv-")
+    cells = ['a "quoted", cell', "two\nlines", "\r\nthree\n\nlines\n", " outer  ", "back\\slash", '"', "x"]
+    with open(os.path.join(folder, "007.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeff")
+        w = csv.writer(fh)
+        w.writerow(["备注", " 货品名称 ", "订单编号"])
+        for i, cell in enumerate(cells * 30):
+            fh.write("\r\n" * (i % 3))
+            w.writerow(["ignored", cell, i])
+    number, want = 1, []
+    for i, cell in enumerate(cells * 30):
+        number += 1 + i % 3
+        want.append((number, cell, str(i)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        files, landed = read_landing_csv(spark, folder, "clerk")
+        assert [(r.batch_no, r.file_name, r.import_user, r.headers) for r in files.collect()] == [
+            ("007", "007.csv", "clerk", ["备注", "货品名称", "订单编号"])]
+        got = [(r.row_no, r.product_name, r.order_no) for r in landed.where("order_no IS NOT NULL").orderBy("row_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == want
