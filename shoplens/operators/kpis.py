@@ -187,6 +187,14 @@ def product_ranking(f: DataFrame, rng: DateRange, n: int = 100) -> DataFrame:
     return top_k(g, [F.col("revenue").desc(), *_asc(PRODUCT_GROUP)], n)
 
 
+def product_ranking_from_aggregate(product_monthly: DataFrame, n: int = 100) -> DataFrame:
+    """The product ranking over rows of the product aggregate; a renamed product is one row."""
+    g = product_monthly.groupBy("product_no", "category", "product_classification").agg(
+        F.max("product_name").alias("product_name"), *[dsum(c).alias(c) for c in ("qty", "revenue", "cost", "profit")],
+    ).withColumn("profit_rate", pct(F.col("profit"), F.col("revenue")))
+    return top_k(g, [F.col("revenue").desc(), *_asc(PRODUCT_GROUP)], n)
+
+
 def category_ranking(f: DataFrame, rng: DateRange, n: int = 30) -> DataFrame:
     g = in_range(f, rng).groupBy("category").agg(
         dsum("qty").alias("qty"), dsum("share_receivable").alias("revenue"), dsum("cost").alias("cost"),

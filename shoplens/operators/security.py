@@ -280,7 +280,7 @@ def access_review(users: DataFrame, links: DataFrame, roles: DataFrame, scopes:
     in_use = held.where("is_active").select("role_id")
     values = lines.select(*CELL).distinct().select(F.explode(F.array(*[
         F.struct(F.lit(t).alias("scope_type"), F.col(SCOPE_COLUMNS[t]).alias("scope_value")) for t in SCOPE_TYPES])).alias("v")).select("v.*")
-    dead = (scopes.where(F.col("scope_type").isin(SCOPE_TYPES) & (F.col("scope_value") != "*")).select("role_id", "scope_type", "scope_value").distinct()
+    dead = (scopes.where(F.col("scope_type").isin(*SCOPE_TYPES) & (F.col("scope_value") != "*")).select("role_id", "scope_type", "scope_value").distinct()
             .join(roles.select("role_id", "role_code"), "role_id").join(values.distinct(), ["scope_type", "scope_value"], "left_anti"))
     none = F.lit("")
     return (finding("inactive_with_role", held.where("NOT is_active").join(roles, "role_id"), "user_id", "username", F.col("role_code"))

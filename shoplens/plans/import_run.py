@@ -257,10 +257,12 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
 
 def import_csv(spark: SparkSession, wh: Warehouse, folder: str, now: dt.datetime | None = None) -> DataFrame:
     """Import all CSV sheets of a folder (see ``read_landing_csv``); the result is that of ``run_import``."""
-    files, rows = read_landing_csv(spark, folder)
-    path = wh.path(f"uploads/{uuid.uuid4().hex}")
-    files.write.parquet(path)  # small, and asked for at many points of a run
-    return run_import(spark, wh, spark.read.parquet(path), rows, now=now)
+    tables = []
+    for name, table in zip(("files", "rows"), read_landing_csv(spark, folder)):  # parsed once, read at many points of a run
+        path = wh.path(f"uploads/{uuid.uuid4().hex}/{name}")
+        table.write.parquet(path)
+        tables.append(spark.read.schema(table.schema).parquet(path))
+    return run_import(spark, wh, *tables, now=now)
 
 
 def finish_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataFrame, now: dt.datetime | None = None) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    aggregates, batches, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
+    aggregates, batches, customers, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
 )
 from shoplens.operators.filters import DateRange, Filters, in_range
-from shoplens.plans import export, import_run
+from shoplens.plans import export, import_run, routing
 from shoplens.plans.warehouse import Warehouse, month_counts
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import order_lines, read_table, table_path
@@ -91,6 +91,11 @@ def risk_list(spark: SparkSession, base: str, start: str = QUARTER[0], end: str
     return kpis.risk_list(order_lines(spark, base), _rng(start, end))
 
 
+def customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many customers of each month come back later, and what they spend."""
+    return customers.customer_retention(order_lines(spark, base))
+
+
 def mask_receivers(spark: SparkSession, base: str) -> DataFrame:
     return kpis.mask_receivers(order_lines(spark, base))
 
@@ -185,6 +190,11 @@ def replace_role_scopes(spark: SparkSession, base: str, updates=None, out: str |
     return spark.read.parquet(target)
 
 
+def access_review(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts, roles and scope values that grant nothing or should be cleaned up."""
+    return security.access_review(*_security_tables(spark, base), order_lines(spark, base))
+
+
 def role_seed_check(spark: SparkSession, base: str) -> DataFrame:
     users, links, roles, scopes = _security_tables(spark, base)
     return security.role_seed_check(spark, roles, scopes, links, users)
@@ -234,56 +244,86 @@ def backfill_aggregates(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
-def _months_lines(spark: SparkSession, base: str, months: list) -> DataFrame:
-    return aggregates.month_slice(order_lines(spark, base), months)
+def _stored(spark: SparkSession, base: str, name: str, months: list[dt.date], warehouse: Warehouse | None) -> DataFrame:
+    """An aggregate table as ``warehouse`` stores it; without a warehouse, the months asked for are built and stored first."""
+    if warehouse is None:
+        warehouse = _warehouse(spark, base, name)
+        listed = spark.createDataFrame([(m,) for m in months], "stat_month date")
+        tables = aggregates.build_all(aggregates.month_slice(order_lines(spark, base), months), listed)
+        warehouse.write_aggregates({name: tables[name]}, replace_all=True)
+    return warehouse.aggregate(name)
 
 
-def dashboard_summary_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+def dashboard_summary_from_aggregate(spark: SparkSession, base: str, month: str = MONTH,
+                                     warehouse: Warehouse | None = None) -> DataFrame:
     rng = DateRange.months(month, month)
     months = [rng.previous_month().start, rng.start]
-    monthly = aggregates.dashboard_monthly(_months_lines(spark, base, months),
-                                           spark.createDataFrame([(m,) for m in months], "stat_month date"))
-    return kpis.dashboard_summary_from_aggregate(monthly, rng)
+    return kpis.dashboard_summary_from_aggregate(_stored(spark, base, "dashboard_monthly", months, warehouse), rng)
 
 
-def sales_trend_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+def sales_trend_from_aggregate(spark: SparkSession, base: str, month: str = MONTH,
+                               warehouse: Warehouse | None = None) -> DataFrame:
     rng = DateRange.months(month, month)
-    daily = aggregates.dashboard_daily(_months_lines(spark, base, [rng.start]))
-    return kpis.sales_trend_from_aggregate(daily, rng)
+    return kpis.sales_trend_from_aggregate(_stored(spark, base, "dashboard_daily", [rng.start], warehouse), rng)
 
 
-def platform_mix_from_aggregate(spark: SparkSession, base: str, month: str = MONTH) -> DataFrame:
+def platform_mix_from_aggregate(spark: SparkSession, base: str, month: str = MONTH,
+                                warehouse: Warehouse | None = None) -> DataFrame:
     rng = DateRange.months(month, month)
-    lines = _months_lines(spark, base, [rng.start])
-    monthly = aggregates.dashboard_monthly(lines, spark.createDataFrame([(rng.start,)], "stat_month date"))
-    return kpis.platform_mix_from_aggregate(aggregates.platform_monthly(lines), monthly, rng)
+    platforms, company = (_stored(spark, base, n, [rng.start], warehouse) for n in ("platform_monthly", "dashboard_monthly"))
+    return kpis.platform_mix_from_aggregate(platforms, company, rng)
 
 
-def _product_monthly_of(spark: SparkSession, base: str, rng: DateRange) -> DataFrame:
-    return aggregates.product_monthly(_months_lines(spark, base, rng.month_starts()))
+def top_products_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0], last: str = MONTHS[1],
+                                warehouse: Warehouse | None = None) -> DataFrame:
+    rng = DateRange.months(first, last)
+    return kpis.top_products_from_aggregate(_stored(spark, base, "product_monthly", rng.month_starts(), warehouse), rng)
 
 
-def top_products_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0],
-                                last: str = MONTHS[1]) -> DataFrame:
+def risk_list_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0], last: str = MONTHS[1],
+                             warehouse: Warehouse | None = None) -> DataFrame:
     rng = DateRange.months(first, last)
-    return kpis.top_products_from_aggregate(_product_monthly_of(spark, base, rng), rng)
+    monthly = _stored(spark, base, "product_monthly", rng.month_starts(), warehouse)
+    return kpis.risk_list_from_aggregate(monthly, order_lines(spark, base), rng)
 
 
-def risk_list_from_aggregate(spark: SparkSession, base: str, first: str = MONTHS[0],
-                             last: str = MONTHS[1]) -> DataFrame:
+def exact_candidate_counts(spark: SparkSession, base: str, first: str = MONTHS[0], last: str = MONTHS[1],
+                           warehouse: Warehouse | None = None) -> DataFrame:
     rng = DateRange.months(first, last)
-    return kpis.risk_list_from_aggregate(_product_monthly_of(spark, base, rng), order_lines(spark, base), rng)
+    monthly = _stored(spark, base, "product_monthly", rng.month_starts(), warehouse)
+    return kpis.exact_candidate_counts(monthly, order_lines(spark, base), rng)
 
 
-def exact_candidate_counts(spark: SparkSession, base: str, first: str = MONTHS[0], last: str = MONTHS[1]) -> DataFrame:
-    rng = DateRange.months(first, last)
-    return kpis.exact_candidate_counts(_product_monthly_of(spark, base, rng), order_lines(spark, base), rng)
+def scoped_product_ranking(spark: SparkSession, base: str, requests: list[tuple[int | None, Filters]] | None = None,
+                           warehouse: Warehouse | None = None) -> DataFrame:
+    """Product rankings for a list of requests ``(user, filters)``, each from the source that suffices for it.
+
+    Whole months without an order number are answered from the stored product aggregate, all else from order lines.
+    Without requests, the first restricted user asks for a range of whole months and for one within it.
+    """
+    requests = requests or [(None, Filters(_rng(*days), product="hx0000")) for days in (STAFF_RANGE, ("2023-10-10", "2025-12-20"))]
+    policies = security.resolve_policies(*_security_tables(spark, base))
+    months = {m for _, flt in requests if aggregates.can_use_product_monthly(flt) for m in flt.range.validate().month_starts()}
+    monthly = _stored(spark, base, "product_monthly", sorted(months), warehouse)
+    answers = []
+    for number, (user, flt) in enumerate(requests, 1):
+        flt.range.validate()
+        policy = security.user_policy(policies, staff_view.first_restricted_user(policies) if user is None else user)
+        lines, rows = (security.apply_scope(table, policy) for table in (order_lines(spark, base), monthly))
+        answers.append(routing.product_ranking(lines, rows, flt).select(F.lit(number).alias("request"), "*"))
+    out = answers[0]
+    for answer in answers[1:]:
+        out = out.union(answer)
+    return out
 
 
-def reconcile_aggregates(spark: SparkSession, base: str) -> DataFrame:
-    f = order_lines(spark, base)
-    lines = aggregates.month_slice(f)
-    return quality.reconcile(f, aggregates.product_monthly(lines), aggregates.dashboard_monthly(lines))
+def reconcile_aggregates(spark: SparkSession, base: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Stored aggregates against the order lines; without a warehouse, all months are built and stored first."""
+    if warehouse is None:
+        warehouse = _warehouse(spark, base, "reconcile")
+        tables = aggregates.build_all(aggregates.month_slice(warehouse.fact()))
+        warehouse.write_aggregates({n: tables[n] for n in ("product_monthly", "dashboard_monthly")}, replace_all=True)
+    return quality.reconcile(order_lines(spark, base), warehouse.aggregate("product_monthly"), warehouse.aggregate("dashboard_monthly"))
 
 
 # ---------------------------------------------------------------- data quality
@@ -421,7 +461,8 @@ def _import(spark: SparkSession, base: str, label: str, backfill: bool = False)
 
 
 def import_landing_batches(spark: SparkSession, base: str) -> DataFrame:
-    return _import(spark, base, "import")[1]
+    return _import(spark, base, "import")[1].select(
+        "batch_no", "status", "total_rows", "fail_rows", "duplicate_rows", "committed_rows")
 
 
 def import_run_events(spark: SparkSession, base: str) -> DataFrame:

@@ -11,7 +11,8 @@ at SKU ids; on the detail path it is one row per name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from shoplens.operators import kpis
 from shoplens.operators.aggregates import agg_filter, can_use_global_monthly, can_use_product_monthly
@@ -42,3 +43,14 @@ def risk_list(f: DataFrame, product_monthly: DataFrame, flt: Filters, path: str
     if _pick(path, can_use_product_monthly(flt)):
         return kpis.risk_list_from_aggregate(agg_filter(product_monthly, flt), business_filter(f, flt), flt.range)
     return kpis.risk_list(business_filter(f, flt), flt.range)
+
+
+def product_ranking(lines: DataFrame, product_monthly: DataFrame, flt: Filters, path: str = "auto", n: int = 100) -> DataFrame:
+    """The first ``n`` products by revenue with their ``position``, and the ``source`` that answered."""
+    if _pick(path, can_use_product_monthly(flt)):
+        source, ranked = "aggregate", kpis.product_ranking_from_aggregate(agg_filter(product_monthly, flt), n)
+    else:
+        source, ranked = "lines", kpis.product_ranking(business_filter(lines, flt), flt.range, n)
+    order = Window.orderBy(F.col("revenue").desc(), *kpis.PRODUCT_GROUP)  # over at most n rows
+    return ranked.select(F.row_number().over(order).alias("position"), F.lit(source).alias("source"), *kpis.PRODUCT_GROUP,
+                         "qty", "revenue", "cost", "profit", "profit_rate")

@@ -118,7 +118,9 @@ class Warehouse:
 
     # ------------------------------------------------------------ aggregates
     def aggregate(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """A stored aggregate table, which may have no rows."""
+        no_lines = aggregates.with_stat_month(self.spark.createDataFrame([], FACT_SCHEMA))
+        return self.spark.read.schema(aggregates.build_all(no_lines)[name].schema).parquet(self.path(name))
 
     def write_aggregates(self, tables: dict[str, DataFrame], replace_all: bool) -> None:
         """Write aggregate tables partitioned by month.
