@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import change_pct, pct
-from shoplens.functions.text import mask_address, mask_name, mask_phone, spreadsheet_safe
+from shoplens.functions.text import like_contains, mask_address, mask_name, mask_phone, spreadsheet_safe
 from shoplens.operators.aggregates import can_use_global_monthly, can_use_product_monthly
 from shoplens.operators.filters import DateRange, Filters, default_range
 
@@ -54,3 +54,10 @@ def test_masking_shares_and_safety(spark):
     assert tuple(rows[2])[:4] == ("", "", "", "ok")
     assert rows[0][4] == 30.0 and rows[1][4] == 0.0
     assert rows[0][5] == 200.0 and rows[1][5] is None and rows[2][5] == 100.0
+
+
+def test_search_text_with_backslashes_and_wildcards(spark):
+    df = spark.createDataFrame([("a\\b",), ("A\\Bc",), ("ab",), ("a%b",), ("axxb",)], "t string")
+    found = {text: sorted(r.t for r in df.where(like_contains("t", text)).collect()) for text in ("a\\b", "\\", "a%b", "a_b")}
+    assert found == {"a\\b": ["A\\Bc", "a\\b"], "\\": ["A\\Bc", "a\\b"], "a%b": ["A\\Bc", "a%b", "a\\b", "ab", "axxb"],
+                     "a_b": ["A\\Bc", "a%b", "a\\b"]}

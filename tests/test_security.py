@@ -124,3 +124,17 @@ def test_replace_role_scopes(spark, tables):
     assert [r for r in rows if r[0] == 9] == [(9, "dept", "X"), (9, "shop", "S")]
     untouched = sorted((r[1], r[2], r[3]) for r in SCOPES if r[1] not in (3, 9))
     assert [r for r in rows if r[0] not in (3, 9)] == untouched
+
+
+def test_access_review(spark):
+    # accounts and roles are made up for the test
+    users = spark.createDataFrame([(1, "ann", True), (2, "bob", False), (3, "cy", True)], "user_id long, username string, is_active boolean")
+    links = spark.createDataFrame([(1, 10), (2, 10), (2, 11), (8, 11), (1, 99)], "user_id long, role_id long")
+    roles = spark.createDataFrame([(10, "sales", ""), (11, "old", "")], "role_id long, role_code string, permissions string")
+    scopes = spark.createDataFrame(
+        [(1, 10, "dept", "A"), (2, 10, "dept", "a"), (3, 10, "platform", "*"), (4, 10, "shop", "S"), (5, 77, "shop", "none")],
+        "scope_id long, role_id long, scope_type string, scope_value string")
+    lines = spark.createDataFrame([("A", "P", "S")], "dept string, platform string, shop_name string")
+    found = sorted(tuple(r) for r in security.access_review(users, links, roles, scopes, lines).collect())
+    assert found == [("dead_scope", 10, "sales", "dept:a"), ("inactive_with_role", 2, "bob", "old"),
+                     ("inactive_with_role", 2, "bob", "sales"), ("sees_nothing", 3, "cy", ""), ("unused_role", 11, "old", "")]

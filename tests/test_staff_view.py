@@ -63,3 +63,20 @@ def test_masked_export_has_all_lines(spark, sf0001, tmp_path):
     assert rows.count() == lines.count() == spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(out).count()
     phones = {r[0] for r in lines.select("receiver_phone").distinct().collect() if r[0] and len(r[0]) >= 7}
     assert not phones & {r[0].lstrip("'") for r in rows.select("receiver_phone").distinct().collect()}
+
+
+def test_product_rankings_from_lines_and_from_the_stored_aggregate(spark, sf0001, seen):
+    _, lines = seen
+    rows = jobs.scoped_product_ranking(spark, sf0001).collect()
+    assert {(r.request, r.source) for r in rows} == {(1, "aggregate"), (2, "lines")}
+    for request, first, last, columns in ((1, "2023-10-01", "2025-12-31", ("product_name", "product_no")),
+                                          (2, "2023-10-10", "2025-12-20", ("product_name", "product_no", "sku_id"))):
+        sums = {}
+        for r in lines:
+            if first <= f"{r.ship_time:%Y-%m-%d}" <= last and any("hx0000" in r[c].lower() for c in columns):
+                key = (r.product_no, r.category, r.product_classification, "" if request == 1 else r.product_name)
+                sums[key] = sums.get(key, 0) + r.share_receivable
+        found = [r for r in rows if r.request == request]
+        assert sorted(r.position for r in found) == list(range(1, min(100, len(sums)) + 1))
+        assert all(r.revenue == sums[r.product_no, r.category, r.product_classification, "" if request == 1 else r.product_name] for r in found)
+        assert [r.revenue for r in sorted(found, key=lambda r: r.position)] == sorted(sums.values(), reverse=True)[:100]
