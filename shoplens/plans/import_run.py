@@ -245,7 +245,7 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     # Every validated batch is committed now or was before (a rerun), so "validated" means committed.
     done, report = F.col("status") == "validated", wh.path(f"runs/run={run_name}")
     plan.select(
-        "batch_no", "file_name", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"), "reason",
+        "batch_no", F.when(done, F.lit("committed")).otherwise(F.lit("failed")).alias("status"), "file_name", "reason",
         "total_rows", "fail_rows", "duplicate_rows",
         F.when(done, F.col("total_rows")).otherwise(F.lit(0).cast("bigint")).alias("committed_rows"),
         "first_error_row", "last_error_row",
