@@ -3,10 +3,10 @@
 Lines stream in from the folder where committed line files are appended, in
 any order and for any past day (no watermark: a late day simply updates its
 row).  The streaming aggregation keeps one state row per day in the
-checkpointed state store; every micro-batch emits the days it changed
-(``update`` mode) and overwrites just those day partitions of the target table,
-so a replayed micro-batch writes the same values again and a restart resumes
-from the checkpoint without counting any line twice.
+checkpointed state store; every micro-batch emits all days (``complete`` mode)
+and replaces the target table, which has one row per day, so a replayed
+micro-batch writes the same values again and a restart resumes from the
+checkpoint without counting any line twice.
 """
 
 from __future__ import annotations
