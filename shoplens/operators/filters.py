@@ -146,3 +146,20 @@ def default_range(today: dt.date) -> DateRange:
     """Listings and dashboards default to the previous calendar month."""
     first = add_months(today, -1)
     return DateRange(first, last_of_month(first))
+
+
+def named_ranges(today: dt.date) -> dict[str, DateRange]:
+    """The date ranges that screens offer by name, seen from ``today``; halves of the year may reach into the future."""
+    month, monday = first_of_month(today), today - dt.timedelta(days=today.weekday())
+    quarter = month.replace(month=(today.month - 1) // 3 * 3 + 1)
+    half = dt.date(today.year, 7, 1)
+    days = {"last7": 7, "last30": 30, "lastYear": 365}
+    since = {"thisMonth": month, "quarter": quarter, "thisYear": dt.date(today.year, 1, 1)}
+    return {
+        **{name: DateRange(today - dt.timedelta(days=n - 1), today) for name, n in days.items()},
+        **{name: DateRange(start, today) for name, start in since.items()},
+        "lastWeek": DateRange(monday - dt.timedelta(days=7), monday - dt.timedelta(days=1)),
+        "lastMonth": default_range(today),
+        "firstHalf": DateRange(dt.date(today.year, 1, 1), half - dt.timedelta(days=1)),
+        "secondHalf": DateRange(half, dt.date(today.year, 12, 31)),
+    }

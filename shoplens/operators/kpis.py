@@ -62,6 +62,28 @@ def dashboard_summary(f: DataFrame, rng: DateRange) -> DataFrame:
     return period_comparison(agg)
 
 
+def compare_periods(f: DataFrame, periods: dict[str, DateRange]) -> DataFrame:
+    """Headline figures of several named periods side by side, each with the period before it, from one scan.
+
+    A line is repeated for each period that it lies in, so ``periods`` should be few.
+    """
+    spans = [(name, now, rng if now else rng.previous()) for name, rng in periods.items() for now in (True, False)]
+    whole = DateRange(min(r.start for *_, r in spans), max(r.end for *_, r in spans))
+    within = F.array_compact(F.array(*[
+        F.when(r.contains(), F.struct(F.lit(name).alias("period"), F.lit(now).alias("now"))) for name, now, r in spans]))
+    lines = in_range(f, whole).select("share_receivable", "profit", "order_no", "customer_no", F.inline(within))
+    now, before = F.col("now"), ~F.col("now")
+    sums = lines.groupBy("period").agg(
+        dsum(F.when(now, F.col("share_receivable"))).alias("revenue"), dsum(F.when(now, F.col("profit"))).alias("profit"),
+        F.countDistinct(F.when(now, F.col("order_no"))).alias("orders"),
+        F.countDistinct(F.when(now, F.col("customer_no"))).alias("customers"),
+        dsum(F.when(before, F.col("share_receivable"))).alias("previous_revenue"),
+        dsum(F.when(before, F.col("profit"))).alias("previous_profit"),
+        F.countDistinct(F.when(before, F.col("order_no"))).alias("previous_orders"))
+    named = f.sparkSession.createDataFrame([(n, r.start, r.end) for n, r in periods.items()], "period string, start_date date, end_date date")
+    return period_comparison(named.join(sums, "period", "left").na.fill(0)).drop("avg_order_value")
+
+
 def period_comparison(summary: DataFrame) -> DataFrame:
     """Derive margin, average order value and change percentages from a summary row."""
     return summary.select(

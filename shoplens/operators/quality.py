@@ -104,9 +104,10 @@ def align(extract: DataFrame) -> DataFrame:
 
     Missing text columns become '', missing amounts 0, missing flags false;
     present columns are cast to (wider) current types; text is trimmed and cut
-    to its width; profit is recomputed from the aligned amounts.
+    to its width; profit is recomputed from the aligned amounts.  Amounts that
+    cannot be read count as 0, and ``unreadable`` names their columns.
     """
-    cols = []
+    cols, unreadable = [], []
     for name, dtype in FACT_COLUMNS:
         if name == "profit":
             continue
@@ -118,12 +119,16 @@ def align(extract: DataFrame) -> DataFrame:
         elif isinstance(dtype, T.DecimalType):
             src = F.col(name).cast("string").try_cast(dtype) if present else F.lit(0).cast(dtype)
             cols.append(F.coalesce(src, F.lit(0).cast(dtype)).alias(name))
+            if present:
+                given = F.trim(F.coalesce(F.col(name).cast("string"), F.lit(""))) != ""
+                unreadable.append(F.when(given & src.isNull(), name))
         elif isinstance(dtype, T.BooleanType):
             cols.append(F.coalesce(F.col(name).cast("boolean") if present else F.lit(False), F.lit(False)).alias(name))
         else:
             cols.append((F.col(name).cast(dtype) if present else F.lit(None).cast(dtype)).alias(name))
-    aligned = extract.select(*cols)
-    return aligned.withColumn("profit", profit_formula()).select(*[n for n, _ in FACT_COLUMNS])
+    found = F.array_compact(F.array(*unreadable)).cast("array<string>").alias("unreadable")
+    aligned = extract.select(*cols, found)
+    return aligned.withColumn("profit", profit_formula()).select(*[n for n, _ in FACT_COLUMNS], "unreadable")
 
 
 def platform_spellings(f: DataFrame) -> DataFrame:

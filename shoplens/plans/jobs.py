@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.operators import (
     aggregates, batches, customers, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
 )
-from shoplens.operators.filters import DateRange, Filters, in_range
+from shoplens.operators.filters import DateRange, Filters, in_range, named_ranges
 from shoplens.plans import export, import_run, routing
 from shoplens.plans.warehouse import Warehouse, month_counts
 from shoplens.session import new_work_dir
@@ -42,6 +42,11 @@ def dashboard_summary(spark: SparkSession, base: str, start: str = QUARTER[0], e
     return kpis.dashboard_summary(order_lines(spark, base), _rng(start, end))
 
 
+def named_periods(spark: SparkSession, base: str, today: str = "2023-12-20") -> DataFrame:
+    """Headline figures of all date ranges that screens offer by name."""
+    return kpis.compare_periods(order_lines(spark, base), named_ranges(dt.date.fromisoformat(today)))
+
+
 def sales_trend(spark: SparkSession, base: str, start: str = QUARTER[0], end: str = QUARTER[1]) -> DataFrame:
     return kpis.sales_trend(order_lines(spark, base), _rng(start, end))
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.numbers import change_pct, pct
 from shoplens.functions.text import like_contains, mask_address, mask_name, mask_phone, spreadsheet_safe
+from shoplens.operators import kpis
 from shoplens.operators.aggregates import can_use_global_monthly, can_use_product_monthly
-from shoplens.operators.filters import DateRange, Filters, default_range
+from shoplens.operators.filters import DateRange, Filters, default_range, named_ranges
+from shoplens.sources.tables import order_lines
 
 
 def test_range_validation():
@@ -29,6 +31,26 @@ def test_presets():
     assert default_range(today) == DateRange.of("2026-06-01", "2026-06-30")
 
 
+def test_named_ranges():
+    found = {n: (str(r.start), str(r.end)) for n, r in named_ranges(dt.date(2024, 3, 3)).items()}  # a Sunday
+    assert found == {
+        "last7": ("2024-02-26", "2024-03-03"), "last30": ("2024-02-03", "2024-03-03"), "lastYear": ("2023-03-05", "2024-03-03"),
+        "lastWeek": ("2024-02-19", "2024-02-25"), "thisMonth": ("2024-03-01", "2024-03-03"), "lastMonth": ("2024-02-01", "2024-02-29"),
+        "quarter": ("2024-01-01", "2024-03-03"), "thisYear": ("2024-01-01", "2024-03-03"),
+        "firstHalf": ("2024-01-01", "2024-06-30"), "secondHalf": ("2024-07-01", "2024-12-31")}
+
+
+def test_named_periods_equal_single_summaries(spark, sf0001):
+    lines = order_lines(spark, sf0001)
+    ranges = named_ranges(dt.date(2025, 8, 20))
+    chosen = {n: ranges[n] for n in ("last7", "quarter", "secondHalf")} | {"future": DateRange.of("2090-01-01", "2090-01-31")}
+    rows = kpis.compare_periods(lines, chosen).collect()
+    assert {r.period for r in rows} == set(chosen)
+    for r in rows:
+        one = kpis.dashboard_summary(lines, chosen[r.period]).first().asDict()
+        assert {c: v for c, v in r.asDict().items() if c in one} == {c: one[c] for c in r.asDict() if c in one}
+
+
 def test_aggregate_routing():
     whole = Filters(DateRange.of("2026-05-01", "2026-06-30"))
     assert can_use_product_monthly(whole)

@@ -31,3 +31,10 @@ def test_align_and_lag(spark):
     assert out.profit == Decimal("5.50") and out.qty == Decimal("0.00")
     lag = [tuple(r) for r in quality.ship_lag_report(quality.align(old)).collect()]
     assert lag == [("B1", 2, 1)]
+
+
+def test_unreadable_amounts_are_named(spark):
+    # made-up amounts as text, as an older extract might hold them
+    old = spark.createDataFrame([(1, "12.50", "n/a"), (2, " ", None), (3, "1e99", "3")], "line_id bigint, share_receivable string, cost string")
+    found = {r.line_id: (str(r.share_receivable), str(r.cost), r.unreadable) for r in quality.align(old).collect()}
+    assert found == {1: ("12.50", "0.00", ["cost"]), 2: ("0.00", "0.00", []), 3: ("0.00", "3.00", ["share_receivable"])}
