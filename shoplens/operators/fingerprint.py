@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.functions.numbers import dsum, pct
 from shoplens.schema import BUSINESS_FIELDS, DECIMAL_TYPES
 
 LIMBS = 8
@@ -103,3 +104,23 @@ def audit(ledger: DataFrame, lines: DataFrame) -> DataFrame:
                .when(F.col("fingerprint") != F.col("_now"), "values").otherwise("ok"))
     return ledger.select("batch_no", F.col("row_count").alias("ledger_rows"), "fingerprint").join(now, "batch_no", "left").na.fill(
         0, ["fact_rows"]).select("batch_no", "ledger_rows", "fact_rows", finding.alias("finding"))
+
+
+def resent_rows(landed: DataFrame, committed: DataFrame) -> DataFrame:
+    """Pairs of a landed and another, committed batch with equal business rows, however few.
+
+    Finds files that repeat committed rows but differ from the whole batch.  Rows are compared by digest and counted as often
+    as they occur on both sides; equal rows of a batch are counted before the join.
+    """
+
+    def counted(rows: DataFrame, batch: str, n: str) -> DataFrame:
+        return rows.groupBy(F.col("batch_no").alias(batch), row_digest().alias("row")).agg(
+            F.count("*").alias(n), F.first("share_receivable").alias(f"{n}_value"))
+
+    common = F.least("here", "there")
+    both = counted(landed, "batch_no", "here").join(counted(committed, "committed_batch", "there"), "row").where("batch_no <> committed_batch")
+    pairs = both.groupBy("batch_no", "committed_batch").agg(
+        F.sum(common).alias("common_rows"), dsum(common * F.col("here_value")).alias("repeated_revenue"))
+    return pairs.join(landed.groupBy("batch_no").agg(F.count("*").alias("landed_rows")), "batch_no").select(
+        "batch_no", "committed_batch", "common_rows", "landed_rows", pct(F.col("common_rows"), F.col("landed_rows")).alias("common_pct"),
+        "repeated_revenue")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    aggregates, batches, customers, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
+    aggregates, batches, customers, fingerprint, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
 )
 from shoplens.operators.filters import DateRange, Filters, in_range, named_ranges
 from shoplens.plans import export, import_run, routing
@@ -436,6 +436,11 @@ def batch_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return _judged(spark, base)[2]
 
 
+def resent_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Landed batches that repeat rows of other, committed ones."""
+    return fingerprint.resent_rows(_landing(spark, base).validated, order_lines(spark, base))
+
+
 def touched_months(spark: SparkSession, base: str) -> DataFrame:
     landing, _, verdicts = _judged(spark, base)
     return import_run.touched_months(landing.validated, verdicts)

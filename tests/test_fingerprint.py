@@ -65,3 +65,17 @@ def test_fact_copy_matches_committed_batch(spark):
     landed = _fp(v)
     # the re-sent copy of a committed batch carries the same multiset of business rows
     assert set(landed.values()) & set(committed.values())
+
+
+def test_rows_sent_again(spark):
+    """Counted by hand: rows that occur several times on one side or both, and a batch that meets itself."""
+    row = _validated(spark).limit(1)
+
+    def rows(batch, *units):
+        return row.select(F.lit(batch).alias("batch_no"), *[c for c in BUSINESS_FIELDS if c != "unit"], F.explode(F.array(*map(F.lit, units))).alias("unit"))
+
+    landed = rows("A", "x", "x", "x", "y", "z").union(rows("B", "y", "only"))
+    committed = rows("C", "x", "x", "y", "other").union(rows("A", "x", "z")).union(rows("D", "none"))
+    value = row.first().share_receivable
+    found = {(r.batch_no, r.committed_batch): tuple(r)[2:] for r in fingerprint.resent_rows(landed, committed).collect()}
+    assert found == {("A", "C"): (3, 5, 60.0, 3 * value), ("B", "C"): (1, 2, 50.0, value)}
