@@ -8,8 +8,7 @@ odd number of them, so two bitmaps differ in no more bits than the sets differ i
 full sets. Order and bitmaps only decide how much is compared, never the result.
 
 A line is removed if an equal or similar line stands earlier, by document id and then by line number. Equal lines are
-grouped before the join, so common lines cost nothing there. All links between different lines are kept, and linked
-lines form classes. Lines without words, nulls and documents without id keep what they have. Rows that repeat an id count
+grouped before the join, so common lines cost nothing there. Linked lines form classes. Lines without words, nulls and documents without id keep what they have. Rows that repeat an id count
 as one document. Everything is done with DataFrame functions.
 """
 
@@ -27,7 +26,9 @@ from shoplens.sources.tables import read_table
 #: Least share of words in common, in percent of the union.
 PERCENT = 80
 #: Words are counted in this many classes by hash, so that the counts have a fixed size: one byte for each class.
-WORD_CLASSES = 1 << 20
+WORD_CLASSES = 1 << 19
+#: Commonness of a class whose only word occurs once in all lines.
+ONCE = 3
 
 _HASH = (1 << 56) - 1
 
@@ -67,8 +68,8 @@ def _bitmap(words: Column, half: int) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), flip)
 
 
-def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT) -> DataFrame:
-    """Pairs of lines (``id``, ``line``, ``text``) that may reach the similarity, the earlier one first; equal lines count once."""
+def different_lines(lines: DataFrame, commonness: Column, percent: int = PERCENT) -> DataFrame:
+    """Each text with words once: a ``number``, its first ``place``, and the ``size``, bitmaps and rarest ``words`` of its set."""
     def ranked(words: Column) -> Column:
         def rank(h: Column) -> Column:
             common = F.ascii(F.substring(commonness, _class(h) + 1, F.lit(1)).cast("string")).cast("long")
@@ -84,73 +85,82 @@ def similar_pairs(lines: DataFrame, commonness: Column, percent: int = PERCENT)
     described = lines.select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"),
                              bound(ranked(_word_set(F.col("text"))), rarest).alias("prefix")).where("prefix.size > 0")
     once = described.groupBy("same").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
-    words = once.select("place", "prefix.size", "prefix.even", "prefix.odd", F.posexplode("prefix.words").alias("at", "word"))
-    smaller, larger = (words.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("place", "size", "at", "even", "odd")]) for side in "ab")
+    return stored(once.select(F.monotonically_increasing_id().alias("number"), "place", "same", "prefix.*"), "lines")
+
+
+def similar_pairs(once: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Numbers ``a`` and ``b`` of different lines that may reach the similarity; each pair once."""
+    words = once.select("number", "size", "even", "odd", F.posexplode("words").alias("at", "word"))
+    words = words.where(F.shiftright("word", 56) > ONCE)  # a word without a second occurrence joins nothing
+    # two small numbers share a column, since every byte of these rows is shuffled twice
+    packed = F.shiftleft(F.col("size").cast("long"), 32).bitwiseOR(F.col("at").cast("long")).alias("shape")
     # of the smaller set of a pair, fewer words need to be looked at: those outside the least overlap of equal sizes
-    smaller = smaller.where(F.col("at_a") <= F.col("size_a") - F.ceil(F.col("size_a") * 2 * percent / (100 + percent)))
-    total = F.col("size_a") + F.col("size_b")
+    smaller = words.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)))
+    smaller, larger = (side.select("word", "number", packed, "even", "odd").toDF("word", *[f"{c}_{name}" for c in ("number", "shape", "even", "odd")])
+                       for side, name in ((smaller, "a"), (words, "b")))
+    size_a, size_b = F.shiftright("shape_a", 32), F.shiftright("shape_b", 32)
+    at_a, at_b = (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("shape_a", "shape_b"))
+    total = size_a + size_b
     # if this is the rarest common word, all words before it are in one set only
     alone = total - 2 * F.ceil(total * percent / (100 + percent))
     unlike = F.bit_count(F.col("even_a").bitwiseXOR(F.col("even_b"))) + F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b")))
     found = smaller.join(larger, "word").where(
-        (F.struct("size_a", "place_a") < F.struct("size_b", "place_b")) & (100 * F.col("size_a") >= percent * F.col("size_b"))
-        & (F.col("at_a") + F.col("at_b") <= alone) & (unlike <= alone))
-    return found.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b")).distinct()
+        ((size_a < size_b) | ((size_a == size_b) & (F.col("number_a") < F.col("number_b")))) & (100 * size_a >= percent * size_b)
+        & (at_a + at_b <= alone) & (unlike <= alone))
+    return found.select(F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct()
 
 
 def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """All pairs of different lines that reach the similarity: ``place_a``, the later ``place_b`` and ``similarity``."""
-    pairs = stored(similar_pairs(lines, _commonness(lines), percent), "pairs")
-    needed = pairs.select(F.explode(F.array("place_a", "place_b")).alias("place")).distinct().select("place.*")
-    sets = stored(lines.join(needed, ["id", "line"]).dropDuplicates(["id", "line"]).select(
-        F.struct("id", "line").alias("place"), _word_set(F.col("text")).alias("words")), "sets")
-    both = pairs.join(sets.toDF("place_a", "words_a"), "place_a").join(sets.toDF("place_b", "words_b"), "place_b")
+    once = different_lines(lines, _commonness(lines), percent)
+    pairs = stored(similar_pairs(once, percent), "pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(once.select("number", "place", "same"), "number")
+    texts = lines.join(needed.select("number", "same", "place.*"), ["id", "line"]).where(_same(F.col("text")) == F.col("same"))
+    sets = stored(texts.dropDuplicates(["number"]).select(
+        "number", F.struct("id", "line").alias("place"), _word_set(F.col("text")).alias("words")), "sets")
+    both = pairs.join(sets.toDF("a", "place_a", "words_a"), "a").join(sets.toDF("b", "place_b", "words_b"), "b")
     common = F.size(F.array_intersect("words_a", "words_b"))
-    counted = both.select("place_a", "place_b", common.alias("common"), (F.size("words_a") + F.size("words_b")).alias("total"))
-    return counted.where((100 + percent) * F.col("common") >= percent * F.col("total")).select(
-        "place_a", "place_b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))
+    counted = both.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b"),
+                          common.alias("common"), (F.size("words_a") + F.size("words_b")).alias("total"))
+    similar = counted.where((F.col("place_a") < F.col("place_b")) & ((100 + percent) * F.col("common") >= percent * F.col("total")))
+    return similar.dropDuplicates(["place_a", "place_b"]).select("place_a", "place_b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))
 
 
-def _copies(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The place of every line with words, and the first place of each text that occurs more than once, both by ``same``."""
+def _texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The place of every line with words, and per text its ``first`` place and how often it occurs (``n``), both by ``same``."""
     keys = lines.where(F.col("text").rlike("[^\t-\r ]")).select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"))
-    return keys, keys.groupBy("same").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-
-
-def _rows(links: DataFrame, id_col: str, *more: Column) -> DataFrame:
-    return links.select(F.col("place_b.id").alias(id_col), "place_b.line", F.col("place_a.id").alias("same_id"),
-                        F.col("place_a.line").alias("same_line"), "similarity", *more)
-
-
-def _equal(keys: DataFrame, copied: DataFrame) -> DataFrame:
-    return keys.join(copied, "same").where(F.col("place") != F.col("first")).withColumnsRenamed(
-        {"first": "place_a", "place": "place_b"}).withColumn("similarity", F.lit(1.0))
+    return keys, keys.groupBy("same").agg(F.min("place").alias("first"), F.count("*").alias("n"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """One row per link of a line to an earlier one: id, ``line`` (from 0), ``same_id``, ``same_line`` and ``similarity``.
-
-    A copy is linked to the first of the equal lines, and the first ones are linked to all earlier ones they are similar to.
-    Every line that occurs as ``line`` is one to remove.
-    """
+    """The lines to remove, once each: id and ``line`` (from 0) of every line with an equal or similar one before it."""
     lines = _lines(docs, id_col, text_col)
-    return _rows(_equal(*_copies(lines)), id_col).union(_rows(similar_links(lines, percent), id_col))
+    keys, texts = _texts(lines)
+    copies = keys.join(texts.where("n > 1"), "same").where(F.col("place") != F.col("first")).select("place")
+    similar = similar_links(lines, percent).select("place_b").distinct()
+    return copies.union(similar).select(F.col("place.id").alias(id_col), "place.line")
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:
-    """The links of ``repeated_lines`` with the class both lines belong to, named by its first line: ``class_id`` and ``class_line``.
+    """One row per line that has an equal or similar one anywhere.
 
-    Lines are in one class if a chain of links connects them.
+    Lines are in one class if a chain of links connects them; ``class_id`` and ``class_line`` name the first line of the
+    class. ``copies`` counts the other lines with the same text and ``links`` the different texts that are similar.
+    ``removed`` says whether an equal or similar line stands earlier.
     """
     lines = _lines(docs, id_col, text_col)
-    links = stored(similar_links(lines, percent), "links")
-    classes = connected_components(links.select(F.col("place_a").alias("a"), F.col("place_b").alias("b"))).toDF("first", "class")
-    keys, copied = _copies(lines)
+    links = stored(similar_links(lines, percent).select("place_a", "place_b"), "links")
+    classes = connected_components(links.toDF("a", "b")).toDF("first", "class")
+    ends = links.select(F.explode(F.array(F.struct(F.col("place_a").alias("first"), F.lit(False).alias("later")),
+                                          F.struct(F.col("place_b").alias("first"), F.lit(True).alias("later")))).alias("end"))
+    linked = ends.groupBy("end.first").agg(F.count("*").alias("links"), F.max("end.later").alias("later")).join(classes, "first")
+    keys, texts = _texts(lines)
     # equal lines without similar ones are a class of their own
-    named = copied.join(classes, "first", "left").withColumn("class", F.coalesce("class", "first"))
-    similar = links.join(classes.withColumnRenamed("first", "place_a"), "place_a")
-    name = F.col("class.id").alias("class_id"), F.col("class.line").alias("class_line")
-    return _rows(_equal(keys, named), id_col, *name).union(_rows(similar, id_col, *name))
+    named = texts.join(linked, "first", "left").where("n > 1 or links > 0").withColumn("class", F.coalesce("class", "first"))
+    return keys.join(named, "same").select(
+        F.col("place.id").alias(id_col), "place.line", F.col("class.id").alias("class_id"), F.col("class.line").alias("class_line"),
+        (F.col("n") - 1).alias("copies"), F.coalesce("links", F.lit(0).cast("long")).alias("links"),
+        ((F.col("place") != F.col("first")) | F.coalesce("later", F.lit(False))).alias("removed"))
 
 
 def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,5 +172,5 @@ def without_lines(docs: DataFrame, removed: DataFrame, id_col: str = "doc_id", t
 
 
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every link of a line of the documents to an earlier one, with the class of the two."""
+    """Every line of the documents that has an equal or similar one, with its class and number of links."""
     return line_classes(read_table(spark, folder, "documents"))

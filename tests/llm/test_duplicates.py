@@ -7,10 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact import sort_duplicates
-from shoplens.llm.lines import line_classes, repeated_lines, without_lines
+from shoplens.llm.lines import line_classes, repeated_lines, similar_links, without_lines
 from shoplens.llm.near import near_duplicate_groups
 from shoplens.llm.spans import remove_repeats
 from tests.llm.texts import EMPTY, LOWER, SCHEMA, invented, words
@@ -92,15 +93,21 @@ def test_line_links_and_classes(spark):
             if words(line):
                 places.setdefault(line, []).append((i, k))
     sets = {found[0]: set(words(line)) for line, found in places.items()}
-    links = {(b, a) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
-    links |= {(copy, found[0]) for found in places.values() for copy in found[1:]}
-    group = {place: place for found in places.values() for place in found}
-    for b, a in links:
+    links = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(rows, SCHEMA)
+    pairs = similar_links(docs.select(F.col("doc_id").alias("id"), F.posexplode(F.split("text", "\n")).alias("line", "text"))).collect()
+    assert len(pairs) == len(links) and {(tuple(r.place_a), tuple(r.place_b)) for r in pairs} == links
+    group = {first: first for first in sets}
+    for a, b in links:
         low, high = sorted((group[a], group[b]))
         group = {place: low if g == high else g for place, g in group.items()}
-    found = line_classes(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert len(found) == len(links) > len({b for b, _ in links})
-    assert {((r.doc_id, r.line), (r.same_id, r.same_line), (r.class_id, r.class_line)) for r in found} == {(b, a, group[b]) for b, a in links}
+    partners = Counter(place for link in links for place in link)
+    later = {b for _, b in links}
+    expected = {(place, group[found[0]], len(found) - 1, partners[found[0]], place != found[0] or found[0] in later)
+                for found in places.values() for place in found if len(found) > 1 or partners[found[0]]}
+    found = line_classes(docs).collect()
+    assert len(found) == len(expected)
+    assert {((r.doc_id, r.line), (r.class_id, r.class_line), r.copies, r.links, r.removed) for r in found} == expected
 
 
 def test_repeated_spans(spark):
