@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.times import ntz
+from shoplens.functions.numbers import pct
+from shoplens.functions.times import month_start, ntz
 from shoplens.operators.topk import top_k
 from shoplens.schema import STATUS_ORDER
 
@@ -82,3 +83,28 @@ def committed_batch_check(events: DataFrame, f: DataFrame) -> DataFrame:
 def clear_batches(staging: DataFrame, batch_nos: DataFrame) -> DataFrame:
     """Staging rows that remain after dropping the given batches."""
     return staging.join(batch_nos.select("batch_no").distinct(), "batch_no", "left_anti")
+
+
+def import_capacity(events: DataFrame) -> DataFrame:
+    """Per month in which batches started: how many, how they ended, their rows, and how long parsing and committing took.
+
+    Parsing ends with the verdict, validated or failed. A batch without start or end of a step has no time for it.
+    """
+    def earliest(*statuses: str) -> Column:
+        return F.min(F.when(F.col("status").isin(*statuses), F.col("event_time")))
+
+    def seconds(start: str, end: str) -> Column:
+        return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end)) / 1e6
+
+    imported = events.groupBy("batch_no").agg(
+        F.max_by("status", F.struct(F.col("event_time"), status_rank())).alias("status"),
+        F.min("event_time").alias("started"), F.coalesce(F.max("total_rows"), F.lit(0)).alias("rows"),
+        earliest("processing").alias("parse_start"), earliest("validated", "failed").alias("parse_end"),
+        earliest("committing").alias("commit_start"), earliest("committed").alias("commit_end"))
+    timed = imported.select("*", seconds("parse_start", "parse_end").alias("parse"), seconds("commit_start", "commit_end").alias("commit"))
+    committed, failed = (F.count_if(F.col("status") == s) for s in ("committed", "failed"))
+    return timed.groupBy(month_start("started").alias("month")).agg(
+        F.count("*").alias("batches"), committed.alias("committed"), failed.alias("failed"),
+        (F.count("*") - committed - failed).alias("unfinished"), pct(failed, F.count("*")).alias("failed_pct"),
+        F.sum("rows").cast("bigint").alias("rows"),
+        *[how(step).alias(f"{step}_seconds_{name}") for step in ("parse", "commit") for name, how in (("median", F.median), ("max", F.max))])

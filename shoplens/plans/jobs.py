@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import (
-    aggregates, batches, customers, fingerprint, kpis, quality, questions, security, semantic, sketches, staff_view, validation,
+    aggregates, baskets, batches, bridge, customers, fingerprint, kpis, quality, questions, security, semantic, sketches, staff_view,
+    validation,
 )
 from shoplens.operators.filters import DateRange, Filters, in_range, named_ranges
 from shoplens.plans import export, import_run, routing
@@ -101,6 +102,16 @@ def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     return customers.customer_retention(order_lines(spark, base))
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that share orders, with their lift."""
+    return baskets.products_bought_together(order_lines(spark, base))
+
+
+def profit_bridge(spark: SparkSession, base: str, start: str = STAFF_RANGE[0], end: str = "2023-12-31") -> DataFrame:
+    """Volume, price, cost and range effects behind each product's change in profit."""
+    return bridge.profit_bridge(order_lines(spark, base), _rng(start, end))
+
+
 def mask_receivers(spark: SparkSession, base: str) -> DataFrame:
     return kpis.mask_receivers(order_lines(spark, base))
 
@@ -385,6 +396,11 @@ def recent_batches(spark: SparkSession, base: str) -> DataFrame:
     return batches.recent_batches(read_table(spark, base, "batch_events"))
 
 
+def import_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly load, failures and times of imports, for planning."""
+    return batches.import_capacity(read_table(spark, base, "batch_events"))
+
+
 def committed_batch_check(spark: SparkSession, base: str) -> DataFrame:
     return batches.committed_batch_check(read_table(spark, base, "batch_events"), order_lines(spark, base))
 
