@@ -34,7 +34,8 @@ def run_daily_totals(spark: SparkSession, source: str, checkpoint: str, target:
     totals = daily_totals(reader.parquet(source))
 
     def replace(result: DataFrame, epoch: int) -> None:
-        result.coalesce(1).write.mode("overwrite").parquet(target)
+        # coalesce(1) would have one task open the state of every partition; so only the finished days meet in one
+        result.repartition(1).write.mode("overwrite").parquet(target)
 
     query = (totals.writeStream.outputMode("complete").foreachBatch(replace)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

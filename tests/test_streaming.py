@@ -6,8 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shoplens.schema import FACT_SCHEMA
 from shoplens.session import new_work_dir
+from shoplens.streaming import daily_totals as streamed
 from shoplens.streaming.daily_totals import daily_totals, read_totals, run_daily_totals
 
 
@@ -43,3 +46,15 @@ def test_restart_and_late_days(spark):
     assert got == want
     assert {r[0]: r[4] for r in got} == {d1: 5, d2: 4}
     assert dict((r[0], r[1]) for r in got)[d2] == Decimal("42.00")
+
+
+def test_no_task_holds_the_state_of_all_days(spark, monkeypatch):
+    work = new_work_dir(spark, "test-stream-tasks")
+    source, target = os.path.join(work, "source"), os.path.join(work, "target")
+    for day in range(1, 13):
+        _batch(spark, [day], dt.date(2026, 5, day)).coalesce(1).write.mode("append").parquet(source)
+    task = F.expr("reflect('org.apache.spark.TaskContext', 'getPartitionId')")
+    monkeypatch.setattr(streamed, "daily_totals", lambda lines: daily_totals(lines).withColumn("task", task))
+    run_daily_totals(spark, source, os.path.join(work, "checkpoint"), target)
+    totals = spark.read.parquet(target)
+    assert totals.count() == 12 and totals.select("task").distinct().count() > 1
