@@ -48,11 +48,16 @@ class Landing:
     fingerprints: DataFrame
 
 
+def _fingerprints_of(staging: str) -> str:
+    return f"{staging}-fingerprints"
+
+
 def check_landing(files: DataFrame, rows: DataFrame, staging: str | None = None, reuse: bool = True) -> Landing:
     """Header check, validation, per-batch counts and fingerprints of landed files.
 
     With ``staging`` the validated rows are written there (partitioned by batch)
-    and read back, so later steps start from durable files.  Without it, and
+    and read back, so later steps start from durable files; the fingerprints are
+    written beside them, so every row is hashed once.  Without it, and
     when ``reuse`` is set, the validated rows are checkpointed to the shared
     checkpoint folder, because counts, fingerprints and verdicts all read them.
     """
@@ -60,13 +65,17 @@ def check_landing(files: DataFrame, rows: DataFrame, staging: str | None = None,
     validated = validation.validate(spread(landed_rows(files, rows)))
     if staging:
         schema = validated.schema  # an import without valid rows leaves no file to infer it from
-        validated.write.mode("overwrite").partitionBy("batch_no").parquet(staging)
+        # brought together by batch first, or every task would write a file for each batch
+        validated.hint("rebalance", "batch_no").write.mode("overwrite").partitionBy("batch_no").parquet(staging)
         validated = rows.sparkSession.read.schema(schema).parquet(staging).select(*validation.VALIDATED_COLUMNS)
     elif reuse:
         shared_dir(rows.sparkSession)
         validated = validated.checkpoint(eager=True)
     summary = validation.validation_summary(validated)
     fps = fingerprint.batch_fingerprints(validated)
+    if staging:
+        fps.write.mode("overwrite").parquet(_fingerprints_of(staging))
+        fps = rows.sparkSession.read.schema(fps.schema).parquet(_fingerprints_of(staging))
     return Landing(files, missing, validated, summary, fps)
 
 
@@ -252,6 +261,7 @@ def run_import(spark: SparkSession, wh: Warehouse, files: DataFrame, rows: DataF
     ).write.mode("overwrite").parquet(report)
     if not keep_staging:
         _drop_own_folder(spark, staging)
+        _drop_own_folder(spark, _fingerprints_of(staging))
     return spark.read.parquet(report)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators import aggregates
-from shoplens.plans.import_run import run_events, run_import
+from shoplens.plans.import_run import check_landing, run_events, run_import
 from shoplens.plans.warehouse import Warehouse
 from shoplens.session import new_work_dir
 from shoplens.sources.tables import table_path
@@ -177,3 +177,11 @@ def test_stale_and_emptied_months_are_repaired(spark):
     assert not wh.repair().where("stale OR rebuilt").count()
     after = {r.stat_month: r.refreshed_at for r in wh.aggregate("dashboard_monthly").collect()}
     assert set(after) == set(before) - {last} and {m for m in after if after[m] != before[m]} == {first}
+
+
+def test_staging_has_one_file_per_batch_and_hashes_once(spark):
+    files, rows = _tables(spark, os.path.join(data_root(), "sf0.001"))
+    landing = check_landing(files, rows, new_work_dir(spark, "test-staging"))
+    written = [os.path.dirname(f) for f in landing.validated.inputFiles()]
+    assert written and len(written) == len(set(written))
+    assert "sha2" not in landing.fingerprints._jdf.queryExecution().toString()
