@@ -19,17 +19,17 @@ EXACT = T.DecimalType(30, 18)
 
 def number_text(c: Column | str) -> Column:
     """A number cell with thousands commas dropped and white space trimmed."""
-    return strip_ws(F.regexp_replace(as_col(c), ",", ""))
+    return strip_ws(F.replace(as_col(c), F.lit(","), F.lit("")))
 
 
 def classify(text: Column, raw_blank: Column, limit: str) -> tuple[Column, Column]:
     """``(wide value, error code)`` of a number text (see ``parse_decimal``)."""
-    wide = F.regexp_replace(text, "_", "").try_cast(WIDE)
+    wide = F.replace(text, F.lit("_"), F.lit("")).try_cast(WIDE)
     error = (
         F.when(raw_blank, F.lit(None).cast("string"))
+        .when(text.rlike(DECIMAL_SYNTAX), F.when(wide.isNull() | (F.abs(wide) > F.lit(limit).cast(WIDE)), F.lit("out_of_range")))
         .when(text.rlike(NON_FINITE_SYNTAX), F.lit("not_finite"))
-        .when(~text.rlike(DECIMAL_SYNTAX), F.lit("not_number"))
-        .when(wide.isNull() | (F.abs(wide) > F.lit(limit).cast(WIDE)), F.lit("out_of_range"))
+        .otherwise(F.lit("not_number"))
     )
     return wide, error
 
