@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.text import blank, strip_ws
 from shoplens.schema import HEADER_FIELDS, LANDING_FIELDS, MANDATORY_HEADERS
+from shoplens.session import shared_dir
 
 
 def header_findings(files: DataFrame) -> DataFrame:
@@ -93,6 +94,8 @@ def read_landing_csv(spark: SparkSession, folder: str, import_user: str = "") ->
     records = csv_records(text.select(
         *[described[c].cast("string").alias(c) for c in FILE_COLUMNS], F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("at"), "value"), FILE_COLUMNS)
+    shared_dir(spark)
+    records = records.checkpoint()  # put together once; headers, files and rows all read them
 
     heads = records.where("record = 1").select(*FILE_COLUMNS, F.ltrim("value", F.lit("\ufeff")).alias("value"))
     widest = heads.agg(F.max(F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))))).first()[0]

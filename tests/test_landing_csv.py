@@ -67,3 +67,9 @@ def test_quoted_line_breaks_and_blank_records(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == want
+
+
+def test_sheets_are_parsed_once(spark, tmp_path):
+    (tmp_path / "A1.csv").write_text("货品编号,数量\nP1,2\n", encoding="utf-8")  # a sheet made up for the test
+    for table in read_landing_csv(spark, str(tmp_path)):
+        assert table.count() == 1 and "Scan text" not in table._jdf.queryExecution().toString()
