@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import discard, stored
 from shoplens.llm.wordcolumns import bound, word_array
 from shoplens.sources.tables import read_table
 
@@ -110,14 +110,16 @@ def similar_pairs(once: DataFrame, percent: int = PERCENT) -> DataFrame:
     return found.select(F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct()
 
 
-def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """All pairs of different lines that reach the similarity: ``place_a``, the later ``place_b`` and ``similarity``."""
-    once = different_lines(lines, _commonness(lines), percent)
-    pairs = stored(similar_pairs(once, percent), "pairs")
+def _word_sets(lines: DataFrame, once: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``number``, ``place`` and all ``words`` of the lines in ``pairs``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(once.select("number", "place", "same"), "number")
     texts = lines.join(needed.select("number", "same", "place.*"), ["id", "line"]).where(_same(F.col("text")) == F.col("same"))
-    sets = stored(texts.dropDuplicates(["number"]).select(
+    return stored(texts.dropDuplicates(["number"]).select(
         "number", F.struct("id", "line").alias("place"), _word_set(F.col("text")).alias("words")), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that reach the similarity on their full sets: ``place_a``, the later ``place_b`` and ``similarity``."""
     both = pairs.join(sets.toDF("a", "place_a", "words_a"), "a").join(sets.toDF("b", "place_b", "words_b"), "b")
     common = F.size(F.array_intersect("words_a", "words_b"))
     counted = both.select(F.least("place_a", "place_b").alias("place_a"), F.greatest("place_a", "place_b").alias("place_b"),
@@ -126,6 +128,35 @@ def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     return similar.dropDuplicates(["place_a", "place_b"]).select("place_a", "place_b", (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))
 
 
+def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """All pairs of different lines that reach the similarity: ``place_a``, the later ``place_b`` and ``similarity``."""
+    once = different_lines(lines, _commonness(lines), percent)
+    pairs = stored(similar_pairs(once, percent), "pairs")
+    return _confirmed(pairs, _word_sets(lines, once, pairs), percent)
+
+
+def later_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The ``place`` of every line with a similar, different one before it.
+
+    One earlier line is enough. So each line is compared with the first one that may be similar, and only lines for which
+    that fails are compared with all others. Of many lines that resemble each other, few pairs are left to compare.
+    """
+    once = different_lines(lines, _commonness(lines), percent)
+    pairs = stored(similar_pairs(once, percent), "pairs")
+    sets = _word_sets(lines, once, pairs)
+    discard(once)
+    places = sets.select("number", "place")
+    placed = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").where("place_a <> place_b")
+    swapped = F.col("place_a") > F.col("place_b")
+    ordered = stored(placed.select(F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("b"),
+                                   F.least("place_a", "place_b").alias("before"), F.greatest("place_a", "place_b").alias("place")), "ordered")
+    discard(pairs)
+    first = ordered.groupBy("b").agg(F.min_by("a", "before").alias("a"))
+    found = stored(_confirmed(first, sets, percent).select(F.col("place_b").alias("place")).distinct(), "found")
+    others = ordered.join(found, "place", "left_anti").join(first, ["a", "b"], "left_anti").select("a", "b")
+    return found.union(_confirmed(others, sets, percent).select("place_b").distinct())
+
+
 def _texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The place of every line with words, and per text its ``first`` place and how often it occurs (``n``), both by ``same``."""
     keys = lines.where(F.col("text").rlike("[^\t-\r ]")).select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"))
@@ -137,8 +168,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = _lines(docs, id_col, text_col)
     keys, texts = _texts(lines)
     copies = keys.join(texts.where("n > 1"), "same").where(F.col("place") != F.col("first")).select("place")
-    similar = similar_links(lines, percent).select("place_b").distinct()
-    return copies.union(similar).select(F.col("place.id").alias(id_col), "place.line")
+    return copies.union(later_lines(lines, percent)).select(F.col("place.id").alias(id_col), "place.line")
 
 
 def line_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT) -> DataFrame:

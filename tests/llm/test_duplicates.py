@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.llm import lines
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact import sort_duplicates
 from shoplens.llm.lines import line_classes, repeated_lines, similar_links, without_lines
@@ -85,6 +86,21 @@ def test_repeated_lines(spark):
             assert left[i] == "\n".join(x for k, x in enumerate(text.split("\n")) if (i, k) not in expected)
 
 
+def test_many_similar_lines_are_not_compared_with_each_other(spark, monkeypatch):
+    # invented lines: all have nineteen of twenty words in common
+    rows = [(i, " ".join([f"word{w}" for w in range(19)] + [f"own{i}"])) for i in range(150)]
+    compared, confirm = [], lines._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(lines, "_confirmed", counted)
+    removed = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(removed.collect()) == [(i, 0) for i in range(1, 150)]
+    assert sum(compared) < 2 * len(rows)
+
+
 def test_line_links_and_classes(spark):
     rows = invented(3)
     places: dict[str, list[tuple[int, int]]] = {}
