@@ -14,6 +14,8 @@ as one document. Everything is done with DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ PERCENT = 80
 WORD_CLASSES = 1 << 19
 #: Commonness of a class whose only word occurs once in all lines.
 ONCE = 3
+#: Rare words are joined in this many turns, so that the disks hold the shuffled rows of one turn only.
+TURNS = 4
+#: Pairs of neighbouring rare words by which a line looks for an earlier one like it.
+NEIGHBOURS = 4
 
 _HASH = (1 << 56) - 1
 
@@ -69,7 +75,10 @@ def _bitmap(words: Column, half: int) -> Column:
 
 
 def different_lines(lines: DataFrame, commonness: Column, percent: int = PERCENT) -> DataFrame:
-    """Each text with words once: a ``number``, its first ``place``, and the ``size``, bitmaps and rarest ``words`` of its set."""
+    """Each text with words once: a ``number``, its first ``place``, and the ``size``, bitmaps and rarest ``words`` of its set.
+
+    Numbers have gaps and are in the order of the places.
+    """
     def ranked(words: Column) -> Column:
         def rank(h: Column) -> Column:
             common = F.ascii(F.substring(commonness, _class(h) + 1, F.lit(1)).cast("string")).cast("long")
@@ -85,31 +94,65 @@ def different_lines(lines: DataFrame, commonness: Column, percent: int = PERCENT
     described = lines.select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"),
                              bound(ranked(_word_set(F.col("text"))), rarest).alias("prefix")).where("prefix.size > 0")
     once = described.groupBy("same").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
-    return stored(once.select(F.monotonically_increasing_id().alias("number"), "place", "same", "prefix.*"), "lines")
+    return stored(once.orderBy("place").select(F.monotonically_increasing_id().alias("number"), "place", "same", "prefix.*"), "lines")
 
 
-def similar_pairs(once: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Numbers ``a`` and ``b`` of different lines that may reach the similarity; each pair once."""
-    words = once.select("number", "size", "even", "odd", F.posexplode("words").alias("at", "word"))
-    words = words.where(F.shiftright("word", 56) > ONCE)  # a word without a second occurrence joins nothing
-    # two small numbers share a column, since every byte of these rows is shuffled twice
-    packed = F.shiftleft(F.col("size").cast("long"), 32).bitwiseOR(F.col("at").cast("long")).alias("shape")
+def _unlike(even_a: Column, odd_a: Column, even_b: Column, odd_b: Column) -> Column:
+    """Words that are in one of two sets only, at least."""
+    return F.bit_count(even_a.bitwiseXOR(even_b)) + F.bit_count(odd_a.bitwiseXOR(odd_b))
+
+
+def _most_alone(total: Column, percent: int) -> Column:
+    """Words that may be in one of two similar sets only, if their sizes add up to ``total``."""
+    return total - 2 * F.ceil(total * percent / (100 + percent))
+
+
+def _pairs_by_word(words: DataFrame, percent: int) -> DataFrame:
+    # three small numbers share a column, since every byte of these rows is shuffled twice
+    packed = F.shiftleft(F.col("size").cast("long"), 32).bitwiseOR(F.shiftleft(F.col("at").cast("long"), 1)).bitwiseOR(F.col("done").cast("long")).alias("shape")
     # of the smaller set of a pair, fewer words need to be looked at: those outside the least overlap of equal sizes
     smaller = words.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent)))
     smaller, larger = (side.select("word", "number", packed, "even", "odd").toDF("word", *[f"{c}_{name}" for c in ("number", "shape", "even", "odd")])
                        for side, name in ((smaller, "a"), (words, "b")))
     size_a, size_b = F.shiftright("shape_a", 32), F.shiftright("shape_b", 32)
-    at_a, at_b = (F.col(c).bitwiseAND(F.lit((1 << 32) - 1)) for c in ("shape_a", "shape_b"))
-    total = size_a + size_b
+    at_a, at_b = (F.shiftright(F.col(c).bitwiseAND(F.lit((1 << 32) - 1)), 1) for c in ("shape_a", "shape_b"))
+    later = F.when(F.col("number_a") < F.col("number_b"), F.col("shape_b")).otherwise(F.col("shape_a"))
     # if this is the rarest common word, all words before it are in one set only
-    alone = total - 2 * F.ceil(total * percent / (100 + percent))
-    unlike = F.bit_count(F.col("even_a").bitwiseXOR(F.col("even_b"))) + F.bit_count(F.col("odd_a").bitwiseXOR(F.col("odd_b")))
+    alone = _most_alone(size_a + size_b, percent)
     found = smaller.join(larger, "word").where(
         ((size_a < size_b) | ((size_a == size_b) & (F.col("number_a") < F.col("number_b")))) & (100 * size_a >= percent * size_b)
-        & (at_a + at_b <= alone) & (unlike <= alone))
+        & (later.bitwiseAND(F.lit(1)) == 0) & (at_a + at_b <= alone) & (_unlike(*map(F.col, ("even_a", "odd_a", "even_b", "odd_b"))) <= alone))
     return found.select(F.col("number_a").alias("a"), F.col("number_b").alias("b")).distinct()
 
 
+def similar_pairs(once: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Numbers ``a`` and ``b`` of different lines that may reach the similarity; each pair once.
+
+    Pairs whose later line is ``done`` are left out, if ``once`` has this column.
+    """
+    done = F.col("done") if "done" in once.columns else F.lit(False)
+    words = once.select("number", "size", "even", "odd", done.alias("done"), F.posexplode("words").alias("at", "word"))
+    words = words.where(F.shiftright("word", 56) > ONCE)  # a word without a second occurrence joins nothing
+    turns = [stored(_pairs_by_word(words.where(F.pmod("word", F.lit(TURNS)) == turn), percent), "turn") for turn in range(TURNS)]
+    pairs = stored(reduce(DataFrame.union, turns).distinct(), "pairs")
+    discard(*turns)
+    return pairs
+
+
+def first_alike(once: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """For lines ``b`` that have rare words next to each other in common with an earlier line ``a``: one such pair each.
+
+    Only the first line with the same two words is looked at, so this makes no more rows than there are lines and words.
+    """
+    neighbours = F.transform(F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1))), lambda i: F.xxhash64(F.slice("words", i, 2)))
+    # similar lines agree in most of their smallest hashes
+    keys = once.select(F.struct("number", "size", "even", "odd").alias("b"), F.explode(F.slice(F.sort_array(neighbours), 1, NEIGHBOURS)).alias("key"))
+    first = keys.groupBy("key").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
+    met = keys.join(first, "key").where("a.number < b.number")
+    unlike = _unlike(*map(F.col, ("a.even", "a.odd", "b.even", "b.odd")))
+    return met.where(unlike <= _most_alone(F.col("a.size") + F.col("b.size"), percent)).groupBy(F.col("b.number").alias("b")).agg(F.min("a.number").alias("a"))
+
+
 def _word_sets(lines: DataFrame, once: DataFrame, pairs: DataFrame) -> DataFrame:
     """``number``, ``place`` and all ``words`` of the lines in ``pairs``."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct().join(once.select("number", "place", "same"), "number")
@@ -131,30 +174,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def similar_links(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """All pairs of different lines that reach the similarity: ``place_a``, the later ``place_b`` and ``similarity``."""
     once = different_lines(lines, _commonness(lines), percent)
-    pairs = stored(similar_pairs(once, percent), "pairs")
+    pairs = similar_pairs(once, percent)
     return _confirmed(pairs, _word_sets(lines, once, pairs), percent)
 
 
 def later_lines(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The ``place`` of every line with a similar, different one before it.
 
-    One earlier line is enough. So each line is compared with the first one that may be similar, and only lines for which
-    that fails are compared with all others. Of many lines that resemble each other, few pairs are left to compare.
+    One earlier line is enough. So each line is first compared with one that shares rare words with it, and only lines for
+    which that fails are compared with all others. Of many lines that resemble each other, few pairs are left to compare.
     """
     once = different_lines(lines, _commonness(lines), percent)
-    pairs = stored(similar_pairs(once, percent), "pairs")
-    sets = _word_sets(lines, once, pairs)
-    discard(once)
-    places = sets.select("number", "place")
-    placed = pairs.join(places.toDF("a", "place_a"), "a").join(places.toDF("b", "place_b"), "b").where("place_a <> place_b")
-    swapped = F.col("place_a") > F.col("place_b")
-    ordered = stored(placed.select(F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("a"), F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("b"),
-                                   F.least("place_a", "place_b").alias("before"), F.greatest("place_a", "place_b").alias("place")), "ordered")
-    discard(pairs)
-    first = ordered.groupBy("b").agg(F.min_by("a", "before").alias("a"))
+    first = stored(first_alike(once, percent), "first")
+    sets = _word_sets(lines, once, first)
     found = stored(_confirmed(first, sets, percent).select(F.col("place_b").alias("place")).distinct(), "found")
-    others = ordered.join(found, "place", "left_anti").join(first, ["a", "b"], "left_anti").select("a", "b")
-    return found.union(_confirmed(others, sets, percent).select("place_b").distinct())
+    discard(first, sets)
+    marked = stored(once.join(found.withColumn("done", F.lit(True)), "place", "left").withColumn("done", F.coalesce("done", F.lit(False))), "marked")
+    discard(once)
+    others = similar_pairs(marked, percent)
+    sets = _word_sets(lines, marked, others)
+    discard(marked)
+    more = stored(_confirmed(others, sets, percent).select(F.col("place_b").alias("place")).distinct(), "more")
+    discard(others, sets)
+    return found.union(more).distinct()
 
 
 def _texts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import lines
+from shoplens.llm import lines, storage
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact import sort_duplicates
 from shoplens.llm.lines import line_classes, repeated_lines, similar_links, without_lines
@@ -101,6 +101,20 @@ def test_many_similar_lines_are_not_compared_with_each_other(spark, monkeypatch)
     assert sum(compared) < 2 * len(rows)
 
 
+def test_pairs_of_many_similar_lines_are_never_made(spark, monkeypatch):
+    # invented lines: all have nineteen of twenty words in common
+    rows = [(i, " ".join([f"word{w}" for w in range(19)] + [f"own{i}"])) for i in range(150)]
+    made, similar_pairs = [], lines.similar_pairs
+
+    def counted(once, percent):
+        made.append((pairs := similar_pairs(once, percent)).count())
+        return pairs
+
+    monkeypatch.setattr(lines, "similar_pairs", counted)
+    assert repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 149
+    assert sum(made) < len(rows)
+
+
 def test_line_links_and_classes(spark):
     rows = invented(3)
     places: dict[str, list[tuple[int, int]]] = {}
