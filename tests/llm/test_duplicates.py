@@ -155,6 +155,13 @@ def test_repeated_spans(spark):
         assert r.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+def test_intermediate_tables_of_repeated_spans_are_deleted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_dir", lambda _: str(tmp_path))
+    found = remove_repeats(spark.createDataFrame(invented(5), SCHEMA))
+    kept = {column for table in tmp_path.iterdir() for column in spark.read.parquet(str(table)).columns}
+    assert found.count() == len(invented(5)) and "windows" in kept and not kept & {"text", "hashes", "anchor"}
+
+
 def test_repeated_spans_without_ids(spark):
     shared = "".join(chr(97 + k * k % 23) + str(k) for k in range(120))
     rows = [(None, f"first {shared}", ""), (None, f"{shared} second", ""), (None, "third", ""), (None, None, "")]
