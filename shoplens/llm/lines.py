@@ -27,10 +27,11 @@ from shoplens.sources.tables import read_table
 
 #: Least share of words in common, in percent of the union.
 PERCENT = 80
-#: Words are counted in this many classes by hash, so that the counts have a fixed size: one byte for each class.
-WORD_CLASSES = 1 << 19
-#: Commonness of a class whose only word occurs once in all lines.
-ONCE = 3
+#: Words are counted in this many classes by hash, so that the counts have a fixed size: one byte for each class. The bytes
+#: are part of the query plan, of which Spark's driver keeps several printed copies, so they must stay few.
+WORD_CLASSES = 1 << 16
+#: Words count as rarer the longer they are, up to this length; this tells words of one class apart.
+LONG_WORD = 30
 #: Rare words are joined in this many turns, so that the disks hold the shuffled rows of one turn only.
 TURNS = 4
 #: Pairs of neighbouring rare words by which a line looks for an earlier one like it.
@@ -49,11 +50,11 @@ def _class(word_hash: Column) -> Column:
 
 
 def _commonness(lines: DataFrame) -> Column:
-    """A constant with a byte for each word class: how often its words occur, on a logarithmic scale up to 127."""
+    """A constant with a byte for each word class: how often its words occur, on a logarithmic scale from LONG_WORD to 127."""
     words = lines.select(F.explode(word_array(F.col("text"))).alias("word"))
     counts = words.groupBy(_class(F.xxhash64("word")).alias("class")).count().toArrow()  # at most WORD_CLASSES rows
-    scale = np.zeros(WORD_CLASSES, np.uint8)
-    scale[counts["class"].to_numpy()] = np.minimum(127, 3 * np.log2(1 + counts["count"].to_numpy()))
+    scale = np.full(WORD_CLASSES, LONG_WORD, np.uint8)
+    scale[counts["class"].to_numpy()] = np.minimum(127, LONG_WORD + 2 * np.log2(1 + counts["count"].to_numpy()))
     return F.lit(scale.tobytes())
 
 
@@ -79,12 +80,13 @@ def different_lines(lines: DataFrame, commonness: Column, percent: int = PERCENT
 
     Numbers have gaps and are in the order of the places.
     """
-    def ranked(words: Column) -> Column:
-        def rank(h: Column) -> Column:
-            common = F.ascii(F.substring(commonness, _class(h) + 1, F.lit(1)).cast("string")).cast("long")
-            return F.shiftleft(common, 56).bitwiseOR(h.bitwiseAND(F.lit(_HASH)))
+    def ranked(text: Column) -> Column:
+        def rank(word: Column) -> Column:
+            common = F.ascii(F.substring(commonness, _class(F.xxhash64(word)) + 1, F.lit(1)).cast("string"))
+            level = (common - F.least(F.char_length(word), F.lit(LONG_WORD))).cast("long")
+            return F.shiftleft(level, 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit(_HASH)))
 
-        return F.sort_array(F.transform(words, rank))
+        return F.sort_array(F.array_distinct(F.transform(word_array(text), rank)))
 
     def rarest(words: Column) -> Column:
         size = F.size(words)
@@ -92,7 +94,7 @@ def different_lines(lines: DataFrame, commonness: Column, percent: int = PERCENT
                         F.slice(words, 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("words"))
 
     described = lines.select(F.struct("id", "line").alias("place"), _same(F.col("text")).alias("same"),
-                             bound(ranked(_word_set(F.col("text"))), rarest).alias("prefix")).where("prefix.size > 0")
+                             bound(ranked(F.col("text")), rarest).alias("prefix")).where("prefix.size > 0")
     once = described.groupBy("same").agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
     return stored(once.orderBy("place").select(F.monotonically_increasing_id().alias("number"), "place", "same", "prefix.*"), "lines")
 
@@ -132,7 +134,6 @@ def similar_pairs(once: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     done = F.col("done") if "done" in once.columns else F.lit(False)
     words = once.select("number", "size", "even", "odd", done.alias("done"), F.posexplode("words").alias("at", "word"))
-    words = words.where(F.shiftright("word", 56) > ONCE)  # a word without a second occurrence joins nothing
     turns = [stored(_pairs_by_word(words.where(F.pmod("word", F.lit(TURNS)) == turn), percent), "turn") for turn in range(TURNS)]
     pairs = stored(reduce(DataFrame.union, turns).distinct(), "pairs")
     discard(*turns)

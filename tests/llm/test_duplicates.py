@@ -115,6 +115,12 @@ def test_pairs_of_many_similar_lines_are_never_made(spark, monkeypatch):
     assert sum(made) < len(rows)
 
 
+def test_word_counts_take_little_room_in_the_query_plan(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words of a line")], "doc_id long, text string")
+    docs.select(lines._commonness(docs).alias("commonness")).explain(extended=True)
+    assert len(capsys.readouterr().out) < 1_000_000
+
+
 def test_line_links_and_classes(spark):
     rows = invented(3)
     places: dict[str, list[tuple[int, int]]] = {}
